@@ -37,18 +37,15 @@ def own_time(time_col: str = "time"):
 def assign_event_time(typed: DataFrame, offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Add ``event_time`` and ``has_own_time`` to typed ratings.
 
-    ``typed`` may still hold exact copies of a record; they are removed in
-    the same exchange that the running maximum uses, so the log is shuffled
-    once, by ``(log_partition, offset bucket)``.
+    ``typed`` holds one row per record.  The running maximum runs per
+    ``(log_partition, offset bucket)`` with earlier buckets carried in, so
+    a log partition of any size is spread over many tasks.
     """
     bucketed = (typed
                 .withColumn("__own", own_time())
                 .withColumn("__bucket", F.floor(F.col("log_offset") / offset_bucket)))
-    one_per_record = (bucketed
-                      .repartition("log_partition", "__bucket")
-                      .dropDuplicates(["log_partition", "__bucket", "log_offset"]))
     timed = running_aggregates(
-        one_per_record, ["log_partition"], "__bucket", ["log_offset"],
+        bucketed, ["log_partition"], "__bucket", ["log_offset"],
         [Measure("__partition_time", "max", "__own")])
     return (timed
             .withColumn("event_time", F.coalesce("__own", "__partition_time"))

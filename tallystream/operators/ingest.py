@@ -37,13 +37,42 @@ def decode_rating_log(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_ratings(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+RECORD_COLUMNS = ["log_partition", "log_offset", "log_time", "record_key", "movie_id", "rating",
+                  "movie", "time", "reason", "raw_value", "good"]
+
+
+def ingest_records(raw: DataFrame) -> DataFrame:
+    """Every distinct record, decoded, with ``reason`` and a ``good`` flag.
+
+    The raw text is kept only for bad records, so the exchange that removes
+    copies stays narrow.  The copies are removed by an aggregate on the
+    record id *before* any filter on the decoded fields: a filter placed
+    directly on the decoding projection would be pushed into the scan and
+    repeat the JSON parse once per reference.
+    """
+    decoded = decode_rating_log(raw)
+    return (decoded
+            .withColumn("raw_value", F.when(F.col("reason").isNotNull(), F.col("raw_value")))
+            .withColumn("good", F.col("reason").isNull())
+            .select(*RECORD_COLUMNS)
+            .dropDuplicates(RECORD_ID))
+
+
+def good_records(records: DataFrame) -> DataFrame:
+    """Typed ratings from ``ingest_records`` output."""
+    return records.where(F.col("good")).select(*TYPED_COLUMNS)
+
+
+def bad_records(records: DataFrame) -> DataFrame:
+    """Quarantine rows from ``ingest_records`` output."""
+    return records.where(~F.col("good")).select(*QUARANTINE_COLUMNS)
+
+
+def typed_ratings(raw: DataFrame) -> DataFrame:
     """Good records as typed ratings, one row per record."""
-    good = decode_rating_log(raw).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
-    return good.dropDuplicates(RECORD_ID) if dedupe else good
+    return good_records(ingest_records(raw))
 
 
 def quarantined_records(raw: DataFrame) -> DataFrame:
     """Bad records with the first reason that applies, one row per record."""
-    bad = decode_rating_log(raw).where(F.col("reason").isNotNull())
-    return bad.select(*QUARANTINE_COLUMNS).dropDuplicates(RECORD_ID)
+    return bad_records(ingest_records(raw))

@@ -60,7 +60,7 @@ def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     bucket: str,
-    order: Sequence[str],
+    order: Sequence[str | Column],
     measures: Sequence[Measure],
     decorate_carry: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
@@ -98,3 +98,17 @@ def running_aggregates(
             running = {"sum": F.sum, "max": F.max, "min": F.min}[m.kind](m.column).over(within)
         out = out.withColumn(m.name, _combine(m, F.col(_PREFIX + m.name), running))
     return out.drop(*[_PREFIX + m.name for m in measures])
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
+                      slices: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, ... in ``order`` without a single-task window.
+
+    The rows are range-partitioned on the order (Spark samples the bounds),
+    each range becomes a bucket, and the running count is carried across
+    buckets as in ``running_aggregates``.  ``order`` must be unique.
+    """
+    ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    ranged = ranged.withColumn("__range", F.spark_partition_id())
+    numbered = running_aggregates(ranged, [], "__range", order, [Measure(name, "count")])
+    return numbered.drop("__range")

@@ -1,12 +1,24 @@
-"""Shared stages of the named queries, each built from the raw tables."""
+"""Shared stages of the named queries, each built from the raw tables.
+
+``records``, ``timed``, ``ordered`` and ``changelog`` are written once per
+application (see ``stages``) and read back; the other helpers are cheap
+projections of them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators.changelog import rating_changelog
-from tallystream.operators.event_time import accepted_ratings, assign_event_time, order_usable
-from tallystream.operators.ingest import typed_ratings
+from tallystream.operators.event_time import (
+    accepted_ratings,
+    assign_event_time,
+    is_usable,
+    order_usable,
+)
+from tallystream.operators.ingest import bad_records, good_records, ingest_records
+from tallystream.operators.summary import summary_table
+from tallystream.plans.stages import stage
 from tallystream.sources.tables import read_table
 
 
@@ -18,26 +30,47 @@ def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "titles")
 
 
+def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct record of the log, decoded; partitioned by ``good``."""
+    return stage(spark, data_dir, "records", lambda: ingest_records(log(spark, data_dir)),
+                 partition_by=["good"])
+
+
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good records, decoded, one row per record."""
-    return typed_ratings(log(spark, data_dir))
+    return good_records(records(spark, data_dir))
+
+
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bad_records(records(spark, data_dir))
 
 
 def timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good records with event time (copies removed in the same exchange)."""
-    return assign_event_time(typed_ratings(log(spark, data_dir), dedupe=False))
+    """Good records with ``event_time`` and ``has_own_time``."""
+    return stage(spark, data_dir, "timed", lambda: assign_event_time(typed(spark, data_dir)))
 
 
 def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable ratings for order-free jobs (no event time values)."""
+    """Usable ratings for order-free jobs (no event time values needed)."""
     return accepted_ratings(typed(spark, data_dir))
 
 
+def timed_usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable ratings with event time values but no arrival rank."""
+    return timed(spark, data_dir).where(is_usable())
+
+
 def ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable ratings with event time, arrival rank and stream time."""
-    return order_usable(timed(spark, data_dir))
+    """Usable ratings with event time, ``arrival_rank``, ``stream_time``, ``__slice``."""
+    return stage(spark, data_dir, "ordered", lambda: order_usable(timed(spark, data_dir)))
+
+
+def changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-rating running values of each movie, titled, with stream time."""
+    return stage(spark, data_dir, "changelog",
+                 lambda: rating_changelog(ordered(spark, data_dir), titles(spark, data_dir)))
 
 
-def changelog(spark: SparkSession, data_dir: str, with_titles: bool = True) -> DataFrame:
-    t = titles(spark, data_dir) if with_titles else None
-    return rating_changelog(ordered(spark, data_dir), t)
+def table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time per-movie table."""
+    return summary_table(accepted(spark, data_dir), titles(spark, data_dir))
