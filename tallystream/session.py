@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -30,14 +32,20 @@ def build_session(master: str = "local[*]", app_name: str = "tallystream",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and streaming checkpoints below it, so it
-    must be a folder every executor can reach (HDFS, S3, a shared mount).
+    Jobs write intermediate tables and streaming checkpoints below it, so on
+    a cluster it must be a folder every executor can reach (HDFS, S3, a
+    shared mount) and an unset value is an error.  A local-mode session has
+    a single machine, so there an unset value is replaced by a new
+    temporary folder, recorded in the session for later jobs.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write intermediate tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "before running jobs that write intermediate tables")
+        root = tempfile.mkdtemp(prefix="tallystream-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
