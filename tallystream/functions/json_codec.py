@@ -10,7 +10,7 @@ that runs in whole-stage code generation next to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.wire_time import epoch_millis_to_timestamp, parse_wire_time
@@ -49,45 +49,62 @@ def parse_document(value: Column) -> Column:
     return F.try_parse_json(value.cast("string"))
 
 
-def rating_fields(doc: Column, text: Column) -> dict[str, Column]:
-    """Typed rating fields plus the reason the record is bad (null if good).
+def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
+    """Add the typed rating fields and ``reason`` (null if good) to ``df``.
 
-    ``doc`` is the parsed VARIANT of ``text``; ``text`` is the raw value as
-    a string (null when the record value is null).
+    ``text`` names the record value as a string column (null when the value
+    is null).  The decode is staged as successive projections -- parse,
+    extract the three fields, type them, convert, classify -- so every
+    expensive step (JSON parse, field extraction, type inspection, regular
+    expressions) runs once per record.  Spark keeps the stages apart
+    because each stage's outputs are used more than once by the next.
     """
-    id_type = json_type(doc, "movieId")
-    id_text = F.try_variant_get(doc, "$.movieId", "string")
-    movie_id = F.when(id_type == "BIGINT", F.try_variant_get(doc, "$.movieId", "bigint")) \
+    t = F.col(text)
+    parsed = df.withColumn("__doc", parse_document(t))
+    doc = F.col("__doc")
+    fields = parsed.select(
+        "*",
+        F.try_variant_get(doc, "$.movieId", "variant").alias("__id"),
+        F.try_variant_get(doc, "$.rating", "variant").alias("__r"),
+        F.try_variant_get(doc, "$.time", "variant").alias("__t"),
+        F.try_variant_get(doc, "$.movie", "string").alias("movie"),
+        (doc.isNotNull() & t.rlike(_OBJECT_START)).alias("__object"),
+    ).drop("__doc")
+    typed = fields.select(
+        "*",
+        F.schema_of_variant(F.col("__id")).alias("__id_type"),
+        F.schema_of_variant(F.col("__r")).alias("__r_type"),
+        F.schema_of_variant(F.col("__t")).alias("__t_type"),
+        F.try_variant_get(F.col("__id"), "$", "string").alias("__id_text"),
+        F.try_variant_get(F.col("__r"), "$", "string").alias("__r_text"),
+        F.try_variant_get(F.col("__t"), "$", "string").alias("__t_text"),
+        F.try_variant_get(F.col("__t"), "$", "double").alias("__t_number"),
+    )
+    id_type, r_type, t_type = F.col("__id_type"), F.col("__r_type"), F.col("__t_type")
+    id_text, r_text, t_text = F.col("__id_text"), F.col("__r_text"), F.col("__t_text")
+    t_number = F.col("__t_number")
+    converted = typed.select(
+        "*",
+        F.when(id_type == "BIGINT", F.try_variant_get(F.col("__id"), "$", "bigint"))
         .when((id_type == "STRING") & id_text.rlike(_INTEGER_TEXT), id_text.try_cast("bigint"))
-    id_ok = _is_absent(id_type) | movie_id.isNotNull()
-
-    r_type = json_type(doc, "rating")
-    r_text = F.try_variant_get(doc, "$.rating", "string")
-    rating = F.when(_is_number(r_type), F.try_variant_get(doc, "$.rating", "double")) \
+        .alias("movie_id"),
+        F.when(_is_number(r_type), F.try_variant_get(F.col("__r"), "$", "double"))
         .when(r_type == "STRING", r_text.try_cast("double"))
-    rating_ok = _is_absent(r_type) | rating.isNotNull()
-
-    t_type = json_type(doc, "time")
-    t_millis = F.try_variant_get(doc, "$.time", "double")
-    t_text = F.try_variant_get(doc, "$.time", "string")
-    time = F.when(_is_number(t_type) & (F.abs(t_millis) <= _MAX_EPOCH_MILLIS),
-                  epoch_millis_to_timestamp(F.floor(t_millis))) \
+        .alias("rating"),
+        F.when(_is_number(t_type) & (F.abs(t_number) <= _MAX_EPOCH_MILLIS),
+               epoch_millis_to_timestamp(F.floor(t_number)))
         .when(t_type == "STRING", parse_wire_time(t_text))
-    time_ok = _is_absent(t_type) | time.isNotNull()
-
-    reason = (F.when(text.isNull(), F.lit("null_value"))
-              .when(text.rlike(_BLANK), F.lit("empty"))
-              .when(doc.isNull() | ~text.rlike(_OBJECT_START), F.lit("not_object"))
-              .when(~id_ok, F.lit("bad_movie_id"))
-              .when(~rating_ok, F.lit("bad_rating"))
-              .when(~time_ok, F.lit("bad_time")))
-    return {
-        "movie_id": movie_id,
-        "rating": rating,
-        "movie": F.try_variant_get(doc, "$.movie", "string"),
-        "time": time,
-        "reason": reason,
-    }
+        .alias("time"),
+    )
+    reason = (F.when(t.isNull(), F.lit("null_value"))
+              .when(t.rlike(_BLANK), F.lit("empty"))
+              .when(~F.col("__object"), F.lit("not_object"))
+              .when(~(_is_absent(id_type) | F.col("movie_id").isNotNull()), F.lit("bad_movie_id"))
+              .when(~(_is_absent(r_type) | F.col("rating").isNotNull()), F.lit("bad_rating"))
+              .when(~(_is_absent(t_type) | F.col("time").isNotNull()), F.lit("bad_time")))
+    return converted.withColumn("reason", reason).drop(
+        "__id", "__r", "__t", "__object", "__id_type", "__r_type", "__t_type",
+        "__id_text", "__r_text", "__t_text", "__t_number")
 
 
 def summary_fields(doc: Column, value: Column) -> dict[str, Column]:

@@ -19,14 +19,18 @@ WIRE_TIME_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})
 
 
 def parse_wire_time(text: Column) -> Column:
-    """Parse wire text to a timestamp; null when it names no real instant."""
-    parts = [F.regexp_extract(text, WIRE_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    day, month, year, hour, minute, second = parts
-    matched = text.rlike(WIRE_TIME_PATTERN)
-    hour24 = F.when(hour == 12, F.lit(0)).otherwise(hour)
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp(year, month, day, hour24, minute, second, F.lit("UTC"))
-    return F.when(matched & in_range, ts)
+    """Parse wire text to a timestamp; null when it names no real instant.
+
+    The pattern check runs first; only matching text is split into its six
+    numbers, and ``try_make_timestamp`` rejects impossible dates.
+    """
+    def build(parts: Column) -> Column:
+        day, month, year, hour, minute, second = [parts[i].try_cast("int") for i in range(6)]
+        hour24 = F.when(hour == 12, F.lit(0)).otherwise(hour)
+        in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
+        ts = F.try_make_timestamp(year, month, day, hour24, minute, second, F.lit("UTC"))
+        return F.when(in_range, ts)
+    return F.when(text.rlike(WIRE_TIME_PATTERN), build(F.split(text, "[- :]")))
 
 
 def epoch_millis_to_timestamp(millis: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions.json_codec import parse_document, rating_fields
+from tallystream.functions.json_codec import decode_rating_values
 
 RECORD_ID = ["log_partition", "log_offset"]
 TYPED_COLUMNS = ["log_partition", "log_offset", "log_time", "movie_id", "rating", "movie", "time"]
@@ -26,15 +26,23 @@ def decode_rating_log(raw: DataFrame) -> DataFrame:
     Keeps ``record_key`` and ``raw_value`` (the value as UTF-8 text) for the
     audits that need them.
     """
-    parsed = raw.select(
+    text = raw.select(
         "log_partition", "log_offset", "log_time", "record_key",
-        F.col("record_value").cast("string").alias("raw_value"),
-    ).withColumn("doc", parse_document(F.col("raw_value")))
-    fields = rating_fields(F.col("doc"), F.col("raw_value"))
-    return parsed.select(
-        "log_partition", "log_offset", "log_time", "record_key", "raw_value",
-        *[c.alias(name) for name, c in fields.items()],
-    )
+        F.col("record_value").cast("string").alias("raw_value"))
+    return decode_rating_values(spread_scan(text), "raw_value")
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    A large log has many more splits than cores and is left alone; a
+    small one (or one written as a single row group) would otherwise
+    decode in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 RECORD_COLUMNS = ["log_partition", "log_offset", "log_time", "record_key", "movie_id", "rating",
