@@ -39,6 +39,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
     small one (or one written as a single row group) would otherwise
     decode in one task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -1,0 +1,102 @@
+"""Stateful processors for ``transformWithStateInPandas``.
+
+Times cross into Python as epoch microseconds (bigint), so no time zone
+conversion happens inside the processors.  The classes are built by
+factories so that they are shipped to the Python workers by value.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor
+
+# Arrow turns a pandas NaN into null, so NaN ratings and sums travel as an
+# explicit flag next to the value and are restored on the Spark side.
+CLOCK_OUTPUT = ("log_partition int, log_offset long, log_us long, movie_id long, "
+                "rating double, rating_nan boolean, time_us long, event_us long, "
+                "has_own_time boolean")
+RUNNING_OUTPUT = ("log_partition int, log_offset long, log_us long, movie_id long, rating double, "
+                  "rating_nan boolean, event_us long, rating_count long, rating_sum double, "
+                  "sum_nan boolean, update_us long")
+
+
+def partition_clock() -> StatefulProcessor:
+    """Per log partition: drop records already seen, assign event time.
+
+    State: the highest offset handled and the partition time (the highest
+    own time so far).  Records at or below the high-water offset are copies
+    or redeliveries and are dropped, so the log must reach a partition in
+    offset order, as a log does.
+    """
+    class PartitionClock(StatefulProcessor):
+        def init(self, handle):
+            self.state = handle.getValueState("clock", "high_offset long, partition_us long")
+
+        def handleInputRows(self, key, rows, timerValues):
+            high, ptime = self.state.get() if self.state.exists() else (-1, None)
+            pdf = pd.concat(list(rows), ignore_index=True)
+            pdf = pdf.drop_duplicates("log_offset")
+            pdf = pdf[pdf["log_offset"] > high].sort_values("log_offset", kind="stable")
+            if pdf.empty:
+                return
+            own = pdf["time_us"].astype("float64")
+            own = own.where(own >= 0)
+            seen = own.cummax().ffill()
+            if ptime is not None:
+                seen = np.fmax(seen.to_numpy(), float(ptime))
+                seen = pd.Series(seen, index=own.index)
+            event = own.where(own.notna(), seen)
+            out = pdf.assign(event_us=event.round().astype("Int64"), has_own_time=own.notna(),
+                             time_us=pdf["time_us"].astype("Int64"))
+            last_own = own.max()
+            new_ptime = ptime
+            if not np.isnan(last_own):
+                new_ptime = int(last_own) if ptime is None else max(int(ptime), int(last_own))
+            self.state.update((int(pdf["log_offset"].max()), new_ptime))
+            yield out[["log_partition", "log_offset", "log_us", "movie_id", "rating", "rating_nan",
+                       "time_us", "event_us", "has_own_time"]]
+
+        def close(self):
+            pass
+
+    return PartitionClock()
+
+
+def movie_running() -> StatefulProcessor:
+    """Per movie: running count, sum and highest event time, row by row.
+
+    Rows of a batch are ordered by arrival (log time, partition, offset)
+    before the running values are taken, since the shuffle does not keep
+    order.
+    """
+    class MovieRunning(StatefulProcessor):
+        def init(self, handle):
+            self.state = handle.getValueState(
+                "running", "n long, total double, total_nan boolean, update_us long")
+
+        def handleInputRows(self, key, rows, timerValues):
+            n, total, total_nan, update = (self.state.get() if self.state.exists()
+                                           else (0, 0.0, False, None))
+            pdf = pd.concat(list(rows), ignore_index=True).sort_values(
+                ["log_us", "log_partition", "log_offset"], kind="stable")
+            values = pdf["rating"].to_numpy(dtype="float64", copy=True)
+            values[pdf["rating_nan"].to_numpy(dtype=bool)] = np.nan
+            count = n + np.arange(1, len(pdf) + 1, dtype="int64")
+            sums = (np.nan if total_nan else total) + np.cumsum(values)
+            high = pdf["event_us"].cummax().to_numpy()
+            if update is not None:
+                high = np.maximum(high, update)
+            nan = np.isnan(sums)
+            out = pdf.assign(rating_count=count, rating_sum=np.where(nan, 0.0, sums),
+                             sum_nan=nan, update_us=high)
+            last_nan = bool(nan[-1])
+            self.state.update((int(count[-1]), 0.0 if last_nan else float(sums[-1]), last_nan,
+                               int(high[-1])))
+            yield out[["log_partition", "log_offset", "log_us", "movie_id", "rating", "rating_nan",
+                       "event_us", "rating_count", "rating_sum", "sum_nan", "update_us"]]
+
+        def close(self):
+            pass
+
+    return MovieRunning()
