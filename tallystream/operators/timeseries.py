@@ -59,23 +59,30 @@ def hopping(ratings: DataFrame, duration: str = "1 hour", slide: str = "15 minut
 def bursts(ratings: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Bursts of a movie's ratings separated by at least ``gap_minutes`` of quiet.
 
-    Two passes keep a hot movie from landing in one task: session windows
-    are built inside each ``(movie, UTC day)``, then the per-day sessions
-    of a movie are merged with a second session window whose gap is each
-    session's own length, which joins sessions that touch across midnight.
+    Spark's session windows join a rating that comes exactly one gap after
+    the previous one, while a gap of exactly ``gap_minutes`` starts a new
+    burst here, so sessions use a gap one microsecond shorter and the burst
+    end is computed from the last rating.
+
+    Two passes keep a hot movie from landing in one task: sessions are
+    built inside each ``(movie, UTC day)``, then a movie's per-day sessions
+    are merged by a second session window whose gap is each session's own
+    reach, which joins sessions that continue across midnight.
     """
-    gap = f"{gap_minutes} minutes"
+    gap_us = gap_minutes * 60 * 1_000_000
+    session_gap = f"{gap_us - 1} microseconds"
     first = (ratings.groupBy("movie_id", utc_day(F.col("event_time")).alias("__day"),
-                             F.session_window("event_time", gap).alias("s"))
+                             F.session_window("event_time", session_gap).alias("s"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"),
-                  F.min("event_time").alias("t0")))
-    reach = F.concat((F.unix_micros("s.end") - F.unix_micros("t0")).cast("string"),
-                     F.lit(" microseconds"))
+                  F.min("event_time").alias("t0"), F.max("event_time").alias("t1")))
+    reach = F.concat((F.unix_micros("t1") + F.lit(gap_us - 1) - F.unix_micros("t0"))
+                     .cast("string"), F.lit(" microseconds"))
     merged = (first.groupBy("movie_id", F.session_window("t0", reach).alias("m"))
               .agg(F.sum("n").alias("ratings"), F.sum("total").alias("total"),
-                   F.min("t0").alias("burst_start")))
+                   F.min("t0").alias("burst_start"), F.max("t1").alias("last")))
     return merged.select(
-        "movie_id", "burst_start", F.col("m.end").alias("burst_end"),
+        "movie_id", "burst_start",
+        F.timestamp_micros(F.unix_micros("last") + F.lit(gap_us)).alias("burst_end"),
         F.col("ratings").cast("bigint").alias("ratings"),
         (F.col("total") / F.col("ratings")).alias("rating_avg"))
 
