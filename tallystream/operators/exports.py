@@ -123,3 +123,34 @@ def window_line(movie_id: Column, start: Column, end: Column, count: Column) ->
         "After Tumbling Window Suppressed Movie Rating Id [%s@%s/%s], Average Rating:%s",
         movie_id.cast("string"), F.unix_millis(start).cast("string"),
         F.unix_millis(end).cast("string"), count.cast("string"))
+
+
+def write_records(records: DataFrame, path: str, order: list[str],
+                  fmt: str = "parquet", options: dict | None = None) -> None:
+    """Append keyed records to a folder (or a Kafka topic) in ``order``.
+
+    A global sort range-partitions the records, so the output files follow
+    the order without funnelling everything through one task.  With
+    ``fmt="kafka"``, ``options`` carry the broker and topic and the records'
+    ``record_key`` / ``record_value`` become the message key and value.
+    """
+    ordered = records.orderBy(*order)
+    if fmt == "kafka":
+        (ordered.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+         .write.format("kafka").options(**(options or {})).save())
+    else:
+        ordered.write.mode("append").format(fmt).options(**(options or {})).save(path)
+
+
+def tap(rows: DataFrame, line: Column, sink: str, batch_id: int | None = None) -> DataFrame:
+    """Write one audit line per row to ``sink`` and pass the rows on unchanged.
+
+    The line count is published through ``DataFrame.observe`` (metrics
+    name ``audit``), so callers can report updates per batch without a
+    second pass.  With ``batch_id`` the lines go to that batch's folder, so
+    a replayed batch overwrites its own lines.
+    """
+    lines = rows.select(line.alias("line")).observe("audit", F.count(F.lit(1)).alias("lines"))
+    target = sink if batch_id is None else f"{sink}/batch_id={batch_id}"
+    lines.write.mode("overwrite" if batch_id is not None else "append").text(target)
+    return rows

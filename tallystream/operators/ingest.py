@@ -78,9 +78,22 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(~F.col("good")).select(*QUARANTINE_COLUMNS)
 
 
-def typed_ratings(raw: DataFrame) -> DataFrame:
-    """Good records as typed ratings, one row per record."""
-    return good_records(ingest_records(raw))
+def typed_ratings(raw: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Good records as typed ratings, one row per record.
+
+    ``on_error="quarantine"`` leaves bad records out (see
+    ``quarantined_records``); ``"fail"`` makes the query fail on the first
+    bad record it meets, naming it.
+    """
+    records = ingest_records(raw)
+    if on_error == "fail":
+        records = records.withColumn("good", F.when(
+            F.col("good"), F.lit(True)).otherwise(F.raise_error(F.format_string(
+                "record %s/%s cannot be decoded (%s)",
+                F.col("log_partition"), F.col("log_offset"), F.col("reason")))).cast("boolean"))
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    return good_records(records)
 
 
 def quarantined_records(raw: DataFrame) -> DataFrame:
