@@ -46,16 +46,21 @@ def resent(raw: DataFrame) -> DataFrame:
 
 
 def partition_profile(raw: DataFrame, records: DataFrame, timed: DataFrame) -> DataFrame:
-    """Per log partition: rows, records, offsets, bad, undated and unusable counts."""
+    """Per log partition: rows, records, offsets, bad, undated and unusable counts.
+
+    Distinct records are counted on the ingest output, which already holds
+    one row per record, so no distinct over the raw log is needed; every
+    part is a partial aggregate to one row per partition.
+    """
     per_raw = (raw.groupBy("log_partition")
                .agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_distinct("log_offset").alias("records"),
                     F.min("log_offset").alias("min_offset"),
                     F.max("log_offset").alias("max_offset"),
                     F.min("log_time").alias("first_log_time"),
                     F.max("log_time").alias("last_log_time")))
     per_bad = (records.groupBy("log_partition")
-               .agg(_count_if(~F.col("good")).alias("bad")))
+               .agg(F.count(F.lit(1)).alias("records"),
+                    _count_if(~F.col("good")).alias("bad")))
     usable = (F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
               & F.col("event_time").isNotNull())
     per_timed = (timed.groupBy("log_partition")
@@ -158,15 +163,17 @@ def latest_commits(commits: DataFrame) -> DataFrame:
             .select("group_id", "log_partition", "c.committed_offset", "c.committed_at"))
 
 
-def consumer_lag(commits: DataFrame, raw: DataFrame) -> DataFrame:
+def consumer_lag(commits: DataFrame, raw: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """How far each group's last commit is behind the end of each partition.
 
     The latest-commit table has one row per group and partition, a bound
     that does not grow with the log, so it is broadcast to count the
-    records at or after each commit in one pass over the log.
+    records at or after each commit in one pass.  ``records`` (one row per
+    record, e.g. the ingest output) saves a distinct over the raw log.
     """
     latest = latest_commits(commits)
-    offsets = raw.select("log_partition", "log_offset").distinct()
+    offsets = (records if records is not None else raw).select(
+        "log_partition", "log_offset").distinct()
     behind = (offsets.join(F.broadcast(latest.select("group_id", "log_partition",
                                                      "committed_offset")), "log_partition")
               .where(F.col("log_offset") >= F.col("committed_offset"))

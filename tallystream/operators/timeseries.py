@@ -56,7 +56,7 @@ def hopping(ratings: DataFrame, duration: str = "1 hour", slide: str = "15 minut
                     F.col("w.end").alias("window_end"), "ratings", "rating_avg"))
 
 
-def bursts(ratings: DataFrame, gap_minutes: int = 10) -> DataFrame:
+def bursts(ratings: DataFrame, gap_minutes: int = 10, bucket_seconds: int = 60) -> DataFrame:
     """Bursts of a movie's ratings separated by at least ``gap_minutes`` of quiet.
 
     Spark's session windows join a rating that comes exactly one gap after
@@ -65,13 +65,14 @@ def bursts(ratings: DataFrame, gap_minutes: int = 10) -> DataFrame:
     end is computed from the last rating.
 
     Two passes keep a hot movie from landing in one task: sessions are
-    built inside each ``(movie, UTC day)``, then a movie's per-day sessions
-    are merged by a second session window whose gap is each session's own
-    reach, which joins sessions that continue across midnight.
+    built inside each ``(movie, time bucket)`` of ``bucket_seconds``, then a
+    movie's per-bucket sessions (at most one row per bucket and session) are
+    merged by a second session window whose gap is each session's own
+    reach, which joins sessions that continue across bucket edges.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     session_gap = f"{gap_us - 1} microseconds"
-    first = (ratings.groupBy("movie_id", utc_day(F.col("event_time")).alias("__day"),
+    first = (ratings.groupBy("movie_id", floor_time(F.col("event_time"), bucket_seconds).alias("__b"),
                              F.session_window("event_time", session_gap).alias("s"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"),
                   F.min("event_time").alias("t0"), F.max("event_time").alias("t1")))

@@ -49,4 +49,4 @@ def commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consuming application is behind each log partition."""
     return audits.consumer_lag(read_table(spark, data_dir, "consumer_offsets"),
-                               base.log(spark, data_dir))
+                               base.log(spark, data_dir), base.records(spark, data_dir))
