@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.operators.ingest import RECORD_ID
 from tallystream.operators.running import Measure, running_aggregates
 
 # Offsets per bucket for the per-partition running maximum: bounds the rows
@@ -97,6 +96,3 @@ def accepted_ratings(typed: DataFrame) -> DataFrame:
                    & (own_time().isNotNull() | (F.col("log_offset") > F.col("__first_dated"))))
             .drop("__first_dated"))
 
-
-__all__ = ["RECORD_ID", "assign_event_time", "order_usable", "accepted_ratings",
-           "first_dated_offsets", "own_time", "is_usable", "ARRIVAL_ORDER"]

@@ -75,11 +75,18 @@ def ingest_job(spark: SparkSession, data_dir: str, out_root: str) -> None:
 
 
 def average_table_job(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Write the all-time table and a report of untitled movies; returns the report."""
-    publish_table(spark, out_root, base.table(spark, data_dir))
+    """Write the all-time table and a report of untitled movies in one new version.
+
+    Returns the report of movie ids that have ratings but no title.
+    """
+    folders = BatchFolders(out_root)
+    version = _next_version(spark, folders)
     untitled = audits.untitled(base.accepted(spark, data_dir), base.titles(spark, data_dir))
-    untitled.write.mode("overwrite").parquet(f"{out_root}/untitled_movies")
-    return spark.read.parquet(f"{out_root}/untitled_movies")
+    folders.write(untitled, "untitled_movies", version)
+    folders.write(base.table(spark, data_dir).select(*SUMMARY_COLUMNS), "table", version)
+    folders.commit(spark, version, 0, None)
+    return folders.committed(spark, "untitled_movies", untitled.schema,
+                             only_batch=version).drop("batch_id")
 
 
 def strict_table_job(spark: SparkSession, data_dir: str, out_root: str) -> None:

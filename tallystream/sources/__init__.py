@@ -6,3 +6,5 @@ from tallystream.sources.tables import (
     read_rating_log,
     read_titles,
 )
+
+__all__ = ["SCHEMAS", "read_table", "read_rating_log", "read_titles"]
