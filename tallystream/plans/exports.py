@@ -74,3 +74,36 @@ def window_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "movie_id", "window_start",
         exports.window_line(F.col("movie_id"), F.col("window_start"), F.col("window_end"),
                             F.col("update_count")).alias("line"))
+
+
+def write_published_ratings(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
+                            options: dict | None = None) -> None:
+    """Append the publish requests' records in request, then sending, order."""
+    exports.write_records(publish_ratings(spark, data_dir), target, ["request_id", "position"],
+                          fmt, options)
+
+
+def write_summary_updates(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
+                          options: dict | None = None) -> None:
+    """Append every summary update record to the output log in arrival order."""
+    exports.write_records(publish_summary_updates(spark, data_dir), target, ["seq"], fmt, options)
+
+
+def write_summaries(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
+                    options: dict | None = None) -> None:
+    """Write the current summary records, one per movie."""
+    exports.write_records(export_summaries(spark, data_dir), target, ["movie_id"], fmt, options)
+
+
+def write_typed_ratings(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
+                        options: dict | None = None) -> None:
+    """Write the re-keyed rating records in offset order within each log partition."""
+    exports.write_records(export_typed_ratings(spark, data_dir), target,
+                          ["log_partition", "log_offset"], fmt, options)
+
+
+def write_window_lines(spark: SparkSession, data_dir: str, sink: str) -> DataFrame:
+    """Write one audit line per closed window to ``sink``; returns the windows."""
+    windows = core.windowed_update_counts(spark, data_dir)
+    return exports.tap(windows, exports.window_line(
+        F.col("movie_id"), F.col("window_start"), F.col("window_end"), F.col("update_count")), sink)

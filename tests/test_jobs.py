@@ -59,3 +59,16 @@ def test_ingest_job(spark, data_dir):
     assert os.path.isdir(BatchFolders(root).path("typed"))
     typed = spark.read.parquet(BatchFolders(root).path("typed"))
     assert typed.count() == core.ingest_rating_log(spark, data_dir).count()
+
+
+def test_record_writers(spark, data_dir):
+    from tallystream.plans import exports
+    root = _root(spark, "records")
+    exports.write_summary_updates(spark, data_dir, root + "/updates")
+    written = spark.read.parquet(root + "/updates")
+    assert written.count() == exports.publish_summary_updates(spark, data_dir).count()
+    seqs = [r.seq for r in written.orderBy("seq").collect()]
+    assert seqs == list(range(1, len(seqs) + 1))
+    lines = root + "/window-lines"
+    windows = exports.write_window_lines(spark, data_dir, lines)
+    assert spark.read.text(lines).count() == windows.count()
