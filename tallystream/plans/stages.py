@@ -28,8 +28,12 @@ _lock = threading.Lock()
 _written: dict[tuple[str, str, str], tuple[str, StructType]] = {}
 
 
+def _app_id(spark: SparkSession) -> str:
+    return spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId
+
+
 def _stage_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    app = spark.sparkContext.applicationId
+    app = _app_id(spark)
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tallystream-stages/{app}/{digest}/{name}"
 
@@ -37,7 +41,7 @@ def _stage_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def stage(spark: SparkSession, data_dir: str, name: str,
           build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
     """Return stage ``name`` for ``data_dir``, writing it first if needed."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    key = (_app_id(spark), data_dir.rstrip("/"), name)
     with _lock:
         entry = _written.get(key)
     if entry is None:
@@ -56,7 +60,7 @@ def stage(spark: SparkSession, data_dir: str, name: str,
 
 def forget(spark: SparkSession, data_dir: str | None = None) -> None:
     """Drop the registry entries of this application (the files stay)."""
-    app = spark.sparkContext.applicationId
+    app = _app_id(spark)
     with _lock:
         for key in [k for k in _written if k[0] == app
                     and (data_dir is None or k[1] == data_dir.rstrip("/"))]:
