@@ -186,3 +186,21 @@ def consumer_lag(commits: DataFrame, raw: DataFrame, records: DataFrame | None =
         "group_id", "log_partition", "committed_offset", "committed_at", "end_offset",
         F.coalesce("lag_records", F.lit(0)).cast("bigint").alias("lag_records"),
         F.greatest(seconds, F.lit(0.0)).alias("lag_seconds"))
+
+
+def hot_movies(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """Per log partition, the ``k`` movies with the most usable ratings and their share.
+
+    A movie holding a large share of a partition makes that partition (and
+    any per-movie task) a hot spot; this is the report to watch when sizing
+    buckets and micro-batches.  Counts are partial aggregates, the top-k per
+    partition uses a partial window group limit before its shuffle, and the
+    partition totals are one row per partition.
+    """
+    per_movie = ratings.groupBy("log_partition", "movie_id").agg(F.count(F.lit(1)).alias("ratings"))
+    totals = per_movie.groupBy("log_partition").agg(F.sum("ratings").alias("__total"))
+    w = Window.partitionBy("log_partition").orderBy(F.col("ratings").desc(), F.col("movie_id"))
+    top = per_movie.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return (top.join(F.broadcast(totals), "log_partition")
+            .select("log_partition", "rank", "movie_id", "ratings",
+                    (F.col("ratings") / F.col("__total")).alias("share")))

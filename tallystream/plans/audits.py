@@ -50,3 +50,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consuming application is behind each log partition."""
     return audits.consumer_lag(read_table(spark, data_dir, "consumer_offsets"),
                                base.log(spark, data_dir), base.records(spark, data_dir))
+
+
+def hot_movies_per_partition(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each log partition's most-rated movies and their share of its usable ratings."""
+    return audits.hot_movies(base.accepted(spark, data_dir), k)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from tallystream.session import checkpoint_root
 
 _lock = threading.Lock()
+_building: dict[tuple[str, str, str], threading.Lock] = {}
 _written: dict[tuple[str, str, str], tuple[str, StructType]] = {}
 
 
@@ -43,17 +44,20 @@ def stage(spark: SparkSession, data_dir: str, name: str,
     """Return stage ``name`` for ``data_dir``, writing it first if needed."""
     key = (_app_id(spark), data_dir.rstrip("/"), name)
     with _lock:
-        entry = _written.get(key)
-    if entry is None:
-        path = _stage_path(spark, data_dir, name)
-        df = build()
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        entry = (path, df.schema)
+        guard = _building.setdefault(key, threading.Lock())
+    with guard:  # callers asking for the same stage at once wait for one write
         with _lock:
-            _written[key] = entry
+            entry = _written.get(key)
+        if entry is None:
+            path = _stage_path(spark, data_dir, name)
+            df = build()
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+            entry = (path, df.schema)
+            with _lock:
+                _written[key] = entry
     path, schema = entry
     return spark.read.schema(schema).parquet(path)
 

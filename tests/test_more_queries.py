@@ -234,3 +234,17 @@ def test_forecast_beats_yesterday_on_held_out_day(spark, data_dir):
         err_model += abs(f.forecast - actual[key])
         err_naive += abs(yesterday[key] - actual[key])
     assert err_model <= err_naive
+
+
+def test_hot_movies_per_partition(spark, data_dir, usable_rows):
+    per = defaultdict(Counter)
+    for r in usable_rows:
+        per[r["log_partition"]][r["movie_id"]] += 1
+    want = set()
+    for p, c in per.items():
+        total = sum(c.values())
+        for i, (m, n) in enumerate(sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:5], 1):
+            want.add((p, i, m, n, round(n / total, 9)))
+    got = {(r.log_partition, r.rank, r.movie_id, r.ratings, round(r.share, 9))
+           for r in audits.hot_movies_per_partition(spark, data_dir).collect()}
+    assert got == want
