@@ -53,7 +53,18 @@ class BatchFolders:
         return spark.read.schema(PROGRESS).parquet(self.path("_progress"))
 
     def before(self, spark: SparkSession, batch_id: int) -> Row:
-        """Totals of the committed batches before ``batch_id`` (one small row)."""
+        """Totals of the committed batches before ``batch_id`` (one small row).
+
+        Micro-batches run one after another and every progress row carries
+        running totals, so batch N normally needs only batch N-1's row; the
+        whole table is scanned only when that row is missing.
+        """
+        previous = f"{self.path('_progress')}/batch_id={batch_id - 1}"
+        if 0 < batch_id < (1 << 62) and _exists(spark, previous):
+            row = spark.read.schema(PROGRESS).parquet(previous).collect()
+            if row:
+                return Row(rows_total=row[0].rows_total, stream_us=row[0].stream_us,
+                           batch_id=batch_id - 1)
         return (self.progress(spark).where(F.col("batch_id") < batch_id)
                 .agg(F.coalesce(F.max("rows_total"), F.lit(0)).alias("rows_total"),
                      F.max("stream_us").alias("stream_us"),
