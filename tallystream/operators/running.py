@@ -100,15 +100,25 @@ def running_aggregates(
     return out.drop(*[_PREFIX + m.name for m in measures])
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                      slices: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "row_number",
+                      buckets: int = 64) -> DataFrame:
     """Number all rows 1, 2, ... in ``order`` without a single-task window.
 
-    The rows are range-partitioned on the order (Spark samples the bounds),
-    each range becomes a bucket, and the running count is carried across
-    buckets as in ``running_aggregates``.  ``order`` must be unique.
+    ``order`` lists ``(column, ascending)`` pairs and must be unique.  The
+    leading column is cut into ``buckets`` ranges at approximate quantiles
+    (a small list of boundaries computed once); a row's bucket is the number
+    of boundaries that come before its value, so buckets follow the order
+    and equal values share a bucket.  The running count is then carried
+    across buckets as in ``running_aggregates``.
     """
-    ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
-    ranged = ranged.withColumn("__range", F.spark_partition_id())
-    numbered = running_aggregates(ranged, [], "__range", order, [Measure(name, "count")])
+    lead, ascending = order[0]
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(df.where(F.col(lead).isNotNull()).approxQuantile(lead, probs, 0.001)))
+    col = F.col(lead)
+    before = [F.when(col > F.lit(b) if ascending else col < F.lit(b), 1).otherwise(0)
+              for b in bounds]
+    bucket = sum(before, F.lit(0)) if before else F.lit(0)
+    keyed = df.withColumn("__range", bucket)
+    sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    numbered = running_aggregates(keyed, [], "__range", sort, [Measure(name, "count")])
     return numbered.drop("__range")

@@ -104,3 +104,14 @@ def test_keys_round_trip(spark):
 def test_requested_movie_id(spark, path, expected):
     got = spark.createDataFrame([(path,)], "p string").select(requested_movie_id(F.col("p"))).first()[0]
     assert got == expected
+
+
+def test_global_row_number_matches_a_sort(spark):
+    from tallystream.operators.running import global_row_number
+    # Made-up scores with many ties on the leading key.
+    rows = [(i, float((i * 37) % 11), i % 3) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, score double, g int")
+    got = {r.id: r.n for r in global_row_number(
+        df, [("score", False), ("id", True)], "n", buckets=8).collect()}
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {r[0]: i for i, r in enumerate(want, 1)}
