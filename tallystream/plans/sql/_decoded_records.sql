@@ -58,4 +58,32 @@ records AS (
   SELECT g.* FROM good g LEFT JOIN first_dated f USING (log_partition)
   WHERE movie_id IS NOT NULL AND rating IS NOT NULL
     AND (time >= TIMESTAMP '1970-01-01' OR log_offset > f.first_offset)
+), timed AS (
+  SELECT *, time >= TIMESTAMP '1970-01-01' AS has_own_time,
+    coalesce(CASE WHEN time >= TIMESTAMP '1970-01-01' THEN time END,
+             max(CASE WHEN time >= TIMESTAMP '1970-01-01' THEN time END) OVER (
+               PARTITION BY log_partition ORDER BY log_offset ROWS UNBOUNDED PRECEDING)) AS event_time
+  FROM good
+), ordered AS (
+  SELECT *,
+    row_number() OVER (ORDER BY log_time, log_partition, log_offset) AS arrival_rank,
+    max(event_time) OVER (ORDER BY log_time, log_partition, log_offset ROWS UNBOUNDED PRECEDING) AS stream_time
+  FROM timed
+  WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND event_time IS NOT NULL
+), changelog AS (
+  SELECT log_partition, log_offset, arrival_rank, movie_id, event_time, stream_time,
+    count(*) OVER m AS rating_count, sum(rating) OVER m AS rating_sum,
+    max(event_time) OVER m AS update_time
+  FROM ordered
+  WINDOW m AS (PARTITION BY movie_id ORDER BY log_time, log_partition, log_offset ROWS UNBOUNDED PRECEDING)
+), placed AS (
+  SELECT *,
+    make_timestamp(epoch_us(update_time) - epoch_us(update_time) % 20000000) AS window_start,
+    epoch_us(update_time) - epoch_us(update_time) % 20000000 + 20000000 + 86380000000
+      <= epoch_us(stream_time) AS late
+  FROM changelog
+), window_counts AS (
+  SELECT movie_id, window_start, window_start + INTERVAL 20 SECOND AS window_end, count(*) AS update_count,
+    epoch_us(window_start) + 20000000 + 86380000000 <= (SELECT epoch_us(max(stream_time)) FROM changelog) AS closed
+  FROM placed WHERE NOT late GROUP BY movie_id, window_start
 )
