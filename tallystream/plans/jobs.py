@@ -102,37 +102,39 @@ def materialize_summary(spark: SparkSession, data_dir: str, out_root: str | None
     return current_table(spark, root)
 
 
-def resume_job(spark: SparkSession, data_dir: str, table_root: str, commits_root: str,
+def resume_job(spark: SparkSession, data_dir: str, table_root: str,
                group: str = "avg-table-app") -> int:
-    """Resume the table job after a stop and record the new committed positions.
-
-    Start positions come from the group's latest commits (or from
-    ``commits_root`` once this job has run); only records at or after them
-    are folded into the stored table, and the end of each partition is
-    recorded as the new position, so a second run finds no new records.
+    """Resume the table job after a stop; record the new positions with the table.
+
+    The first run starts from ``group``'s latest commits: the table at the
+    stop is built from the records before them and only the records at or
+    after them are folded in.  Each run writes the merged table and the end
+    of each log partition as its new positions into one version with one
+    commit, so a run that fails half-way leaves the previous version in
+    force, and a second run on the same log finds no new records.
     """
-    commit_folders = BatchFolders(commits_root)
+    folders = BatchFolders(table_root)
     position_schema = T.StructType([T.StructField("log_partition", T.IntegerType()),
                                     T.StructField("next_offset", T.LongType())])
-    last = commit_folders.before(spark, 1 << 62).batch_id
+    titles = base.titles(spark, data_dir)
+    last = folders.before(spark, 1 << 62).batch_id
     if last is None:
         starts = tables.start_offsets(spark, data_dir, group).withColumnRenamed("__start", "next")
     else:
-        starts = commit_folders.committed(spark, "positions", position_schema,
-                                          only_batch=last).select(
+        starts = folders.committed(spark, "positions", position_schema, only_batch=last).select(
             "log_partition", F.col("next_offset").alias("next"))
     ratings = base.accepted(spark, data_dir).join(F.broadcast(starts), "log_partition", "left")
     tail = ratings.where(F.col("next").isNull() | (F.col("log_offset") >= F.col("next")))
-    delta = summary_table(tail, base.titles(spark, data_dir))
-    stored = current_table(spark, table_root)
-    if last is None and stored.limit(1).count() == 0:
+    if last is None:
         head = ratings.where(F.col("next").isNotNull() & (F.col("log_offset") < F.col("next")))
-        stored = summary_table(head, base.titles(spark, data_dir))
-    merged = merge_summaries(stored, delta, base.titles(spark, data_dir))
-    version = publish_table(spark, table_root, merged)
+        stored = summary_table(head, titles)
+    else:
+        stored = current_table(spark, table_root)
+    merged = merge_summaries(stored, summary_table(tail, titles), titles)
     ends = audits.log_ends(base.log(spark, data_dir)).select(
         "log_partition", F.col("end_offset").alias("next_offset"))
-    version_c = _next_version(spark, commit_folders)
-    commit_folders.write(ends, "positions", version_c)
-    commit_folders.commit(spark, version_c, 0, None)
+    version = _next_version(spark, folders)
+    folders.write(merged.select(*SUMMARY_COLUMNS), "table", version)
+    folders.write(ends, "positions", version)
+    folders.commit(spark, version, 0, None)
     return version

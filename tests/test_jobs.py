@@ -44,11 +44,11 @@ def test_table_job_and_strict_job(spark, data_dir):
 
 
 def test_resume_job_twice(spark, data_dir):
-    table_root, commit_root = _root(spark, "resume-table"), _root(spark, "resume-commits")
-    jobs.resume_job(spark, data_dir, table_root, commit_root)
+    table_root = _root(spark, "resume-table")
+    jobs.resume_job(spark, data_dir, table_root)
     first = _table(jobs.current_table(spark, table_root))
     assert first == _table(core.average_rating_table(spark, data_dir))
-    jobs.resume_job(spark, data_dir, table_root, commit_root)
+    jobs.resume_job(spark, data_dir, table_root)
     assert _table(jobs.current_table(spark, table_root)) == first
 
 
