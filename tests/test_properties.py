@@ -81,3 +81,53 @@ def test_changelog_and_windows_follow_the_model(spark, rows):
     assert set(table) == set(last)
     for m, r in table.items():
         assert r.rating_count == last[m]["rating_count"] and _same(r.rating_sum, last[m]["rating_sum"])
+
+
+# Made-up record values: valid ratings and deliberately broken variants of them.
+field_value = st.one_of(
+    st.none(), st.integers(-5, 2**63 - 1), st.floats(-1e3, 1e3, allow_nan=False),
+    st.sampled_from(["7.5", "NaN", "abc", "", "1.9", "12", "-3", " 4"]), st.booleans(),
+    st.just([1]), st.just({"x": 1}))
+time_value = st.one_of(
+    st.none(), st.integers(-10**12, 4 * 10**12),
+    st.sampled_from(["01-05-2026 01:05:09", "1-5-2026 1:5:9", "32-05-2026 01:05:09",
+                     "01-05-2026 24:00:00", "29-02-2024 12:00:00", "29-02-2023 12:00:00",
+                     "01-05-2026 13:59:59", "01/05/2026 01:05:09", "01-05-2026 01:05"]))
+document = st.fixed_dictionaries(
+    {}, optional={"movieId": field_value, "rating": field_value, "time": time_value,
+                  "movie": st.text(max_size=5), "movieid": st.integers(0, 3)})
+
+
+def _mutate(text: str, how: str) -> str:
+    if how == "truncate":
+        return text[: max(1, len(text) // 2)]
+    if how == "array":
+        return "[" + text + "]"
+    if how == "quotes":
+        return text.replace('"', "'")
+    if how == "spaces":
+        return "  " + text + "\n"
+    return text
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(document, st.sampled_from(["keep", "keep", "truncate", "array",
+                                                     "quotes", "spaces"])),
+                min_size=1, max_size=60))
+def test_decoding_follows_the_model(spark, docs):
+    from tallystream.operators.ingest import decode_rating_log
+    rows = [(0, i, T0, None, _mutate(json.dumps(d), how).encode()) for i, (d, how) in enumerate(docs)]
+    raw = spark.createDataFrame(rows, "log_partition int, log_offset long, log_time timestamp, "
+                                      "record_key binary, record_value binary")
+    got = {r.log_offset: r for r in decode_rating_log(raw).collect()}
+    for i, (_, _, _, _, value) in enumerate(rows):
+        reason, fields = model.decode(value)
+        g = got[i]
+        assert g.reason == reason, (value, g.reason, reason)
+        if reason is None:
+            assert g.movie_id == fields["movie_id"], value
+            assert _same(g.rating, fields["rating"]) or (g.rating is None and fields["rating"] is None)
+            want_time = fields["time"]
+            assert (g.time is None) == (want_time is None), value
+            if want_time is not None:
+                assert g.time.replace(tzinfo=timezone.utc) == want_time, value
