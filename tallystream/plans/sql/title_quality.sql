@@ -1,8 +1,8 @@
--- Missing, empty, padded, overlong and shared titles (shared after NFC, trimming and case folding).
+-- Missing, empty, padded, overlong and shared titles (shared after NFC, trimming and case folding, ß to ss).
 WITH named AS (
   SELECT movie_id, movie_name,
-         lower(nfc_normalize(regexp_replace(movie_name,
-           '^[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+|[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+$', '', 'g'))) AS norm
+         replace(lower(nfc_normalize(regexp_replace(movie_name,
+           '^[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+|[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+$', '', 'g'))), 'ß', 'ss') AS norm
   FROM titles
 ), shared AS (
   SELECT norm FROM named WHERE norm IS NOT NULL GROUP BY norm HAVING count(DISTINCT movie_id) > 1
