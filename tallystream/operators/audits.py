@@ -25,18 +25,16 @@ def key_mismatches(records: DataFrame) -> DataFrame:
             .where(F.col("issue").isNotNull()))
 
 
-def resent(raw: DataFrame) -> DataFrame:
+def resent(records: DataFrame) -> DataFrame:
     """Same key and value bytes appended again at a new offset of the same partition.
 
-    Values are grouped by their SHA-256 digest and length rather than the
-    bytes themselves, so the shuffle carries 40 bytes per record instead of
-    the whole JSON.  Exact repeated rows share an offset and count once.
+    ``records`` is the ingest output: one row per record, with the value's
+    SHA-256 digest and byte length, so values are compared without reading
+    the raw JSON again and the shuffle carries about 40 bytes per record.
     """
-    grouped = (raw.where(F.col("record_value").isNotNull())
-               .groupBy("log_partition", "record_key",
-                        F.sha2("record_value", 256).alias("digest"),
-                        F.octet_length("record_value").alias("size"))
-               .agg(F.count_distinct("log_offset").alias("copies"),
+    grouped = (records.where(F.col("value_size").isNotNull())
+               .groupBy("log_partition", "record_key", "value_digest", "value_size")
+               .agg(F.count(F.lit(1)).alias("copies"),
                     F.min("log_offset").alias("first_offset"),
                     F.max("log_offset").alias("last_offset"),
                     F.min("log_time").alias("t0"), F.max("log_time").alias("t1")))
@@ -172,8 +170,8 @@ def consumer_lag(commits: DataFrame, raw: DataFrame, records: DataFrame | None =
     record, e.g. the ingest output) saves a distinct over the raw log.
     """
     latest = latest_commits(commits)
-    offsets = (records if records is not None else raw).select(
-        "log_partition", "log_offset").distinct()
+    offsets = (records.select("log_partition", "log_offset") if records is not None
+               else raw.select("log_partition", "log_offset").distinct())
     behind = (offsets.join(F.broadcast(latest.select("group_id", "log_partition",
                                                      "committed_offset")), "log_partition")
               .where(F.col("log_offset") >= F.col("committed_offset"))

@@ -23,11 +23,13 @@ QUARANTINE_COLUMNS = ["log_partition", "log_offset", "log_time", "reason", "raw_
 def decode_rating_log(raw: DataFrame) -> DataFrame:
     """Every raw row with its decoded fields and ``reason`` (null when good).
 
-    Keeps ``record_key`` and ``raw_value`` (the value as UTF-8 text) for the
-    audits that need them.
+    Keeps ``record_key``, ``raw_value`` (the value as UTF-8 text) and the
+    value's SHA-256 digest and byte length for the audits that need them.
     """
     text = raw.select(
         "log_partition", "log_offset", "log_time", "record_key",
+        F.sha2("record_value", 256).alias("value_digest"),
+        F.octet_length("record_value").alias("value_size"),
         F.col("record_value").cast("string").alias("raw_value"))
     return decode_rating_values(spread_scan(text), "raw_value")
 
@@ -49,8 +51,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-RECORD_COLUMNS = ["log_partition", "log_offset", "log_time", "record_key", "movie_id", "rating",
-                  "movie", "time", "reason", "raw_value", "good"]
+RECORD_COLUMNS = ["log_partition", "log_offset", "log_time", "record_key", "value_digest",
+                  "value_size", "movie_id", "rating", "movie", "time", "reason", "raw_value", "good"]
 
 
 def ingest_records(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records with the same key and value bytes at different offsets."""
-    return audits.resent(base.log(spark, data_dir))
+    return audits.resent(base.records(spark, data_dir))
 
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
