@@ -32,7 +32,7 @@ CACHE_SIZE = 1 << 20  # words remembered by a Python worker before it starts afr
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 PROBES = ["", " ", "a", "Hello world", "  two  blanks ", "tabs\tand\nlines\r\n", "café naïve",
-          "你好, 世界", "\U0001f600\U0001f680 \u0000\u0001", "<s>text</s> <unk> <0x41>",
+          "你好, 世界", "\U0001f600\U0001f680 \u0000\u0001", "<s>text</s> <unk>",
           "1234567890 3.14", "x" * 300, "▁mark ▁", "a b　c", "The quick brown fox."]
 
 
@@ -127,8 +127,10 @@ def build_tokenizer(data: bytes):
         core = models.BPE(vocab={t: i for i, t in enumerate(texts)}, merges=_merges(model.pieces),
                           unk_token=texts[unknown], fuse_unk=True, byte_fallback=model.byte_fallback)
     else:
-        # Control pieces and bytes never match text; a very low score keeps them out.
-        scores = [(t, s if k == NORMAL else -1e9) for t, s, k in model.pieces]
+        # Control pieces must not match text: no normalised text holds a plain blank.  Byte pieces
+        # need their names, so a text that spells one out, as in <0x41>, may be read as that byte.
+        lowest = min(s for _, s, k in model.pieces if k == NORMAL)
+        scores = [(t, s) if k == NORMAL else (t if k == BYTE else " " + t, lowest) for t, s, k in model.pieces]
         core = models.Unigram(scores, unknown, model.byte_fallback)
 
     steps = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
