@@ -27,7 +27,7 @@ PRE_TOKENS = regex.compile(
 ASCII_PRE_TOKENS = re.compile(
     r" ?[A-Za-z]++|'(?:s|t|re|ve|m|ll|d)| ?[0-9]++| ?[^\sA-Za-z0-9]++|\s+(?!\S)|\s+", re.ASCII)
 BATCH_CHARS = 1 << 20
-CACHE_SIZE = 1 << 20  # pre-tokens remembered by a Python worker before it starts afresh
+CACHE_SIZE = 1 << 19  # pre-tokens remembered by a Python worker before it starts afresh
 _NO_RANK = np.int64(1 << 40)
 
 
