@@ -18,6 +18,7 @@ thousands of copies never becomes millions of pairs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tallystream.llm.components import connected_components
 from tallystream.llm.shingles import mix, shingle_sets
+from tallystream.session import checkpoint_root
 
 SECOND, MISSES = 2, 1  # second-level parts of each part, and how many of them may differ
 BLOCK = 4096           # sets compared with each other in one task
@@ -142,6 +144,17 @@ def _possible_pairs(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": join(left), "b": join(right)})
 
 
+def _maybe_similar(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches do not rule out that they are similar."""
+    for batch in batches:
+        keep = []
+        for _, _, n, m, a, b in zip(*(c.to_pylist() for c in batch.columns)):
+            size = min(len(a), len(b))
+            bits = int(np.bitwise_count(_folded(a, size) ^ _folded(b, size)).sum())
+            keep.append(bits * (100 + percent) <= (n + m) * (100 - percent))
+        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+
 def _similar(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -197,10 +210,13 @@ def similar_texts(docs: DataFrame, width: int, percent: int, id_column: str = "d
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = [parity_sketch(s) for s in shingle_sets(batch.column(1), width)]
+            # Rows that repeat an id can bring a text of another set; those are left out.
+            sketches = [parity_sketch(s) if len(s) and set_id(s) == wanted else None for s, wanted in
+                        zip(shingle_sets(batch.column(1), width), batch.column(0).to_pylist())]
+            sketches = pa.array(sketches, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(sketches, pa.binary())],
-                names=["set_id", "text", "n_shingles", "sketch"])
+                [*batch.columns, sketches],
+                names=["set_id", "text", "n_shingles", "sketch"]).filter(sketches.is_valid())
 
     described = rows.mapInArrow(describe, "id long, n_shingles long, set_id long").checkpoint()
 
@@ -214,9 +230,10 @@ def similar_texts(docs: DataFrame, width: int, percent: int, id_column: str = "d
     # One text for each set in a group.
     first = described.groupBy("set_id").agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"))
     needed = groups.select("set_id").distinct().join(first, "set_id")
-    texts = (rows.join(needed, "id").groupBy("set_id", "n_shingles").agg(F.first("text").alias("text"))
-             .select("set_id", "text", "n_shingles")
-             .mapInArrow(sketch, "set_id long, text string, n_shingles long, sketch binary").checkpoint())
+    folder = f"{checkpoint_root(docs.sparkSession)}/similar-texts/{uuid.uuid4().hex}"
+    (rows.join(needed, "id").select("set_id", "text", "n_shingles")
+     .mapInArrow(sketch, "set_id long, text string, n_shingles long, sketch binary").write.parquet(folder))
+    texts = docs.sparkSession.read.parquet(folder)
 
     def check(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar, by their whole sets."""
@@ -225,12 +242,15 @@ def similar_texts(docs: DataFrame, width: int, percent: int, id_column: str = "d
                 .select("a", "b", "text_a", "text_b"))
         return both.mapInArrow(lambda batches: _similar(batches, width, percent), "a long, b long")
 
-    sizes = texts.select("set_id", "n_shingles")
-    spokes = (groups.where("centre <> set_id")
-              .join(sizes, "set_id").withColumnRenamed("n_shingles", "n")
-              .join(sizes.withColumnRenamed("set_id", "centre"), "centre")
-              .where(F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent)
-              .select(F.col("centre").alias("a"), F.col("set_id").alias("b")))
+    def side(name: str) -> DataFrame:
+        return texts.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                            F.col("sketch").alias(f"sketch_{name}"))
+
+    spokes = (groups.where("centre <> set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
+              .join(side("a"), "a").join(side("b"), "b")
+              .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+              .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+              .mapInArrow(lambda batches: _maybe_similar(batches, percent), "a long, b long").distinct().checkpoint())
     links = check(spokes).checkpoint()
     roots = connected_components(links)
 
