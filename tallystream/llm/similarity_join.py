@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.components import connected_components
@@ -164,22 +165,24 @@ def _similar(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Ite
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def similar_texts(docs: DataFrame, width: int, percent: int, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
-    """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    Returns one row per row of ``docs``: the id, ``n_shingles`` (distinct runs
-    of ``width`` words, or the whole sequence of a shorter text) and
-    ``component_id``, the smallest id that can be reached over links.  Null
-    and blank texts have no shingles and stand alone.  Ids should be unique
-    integers; rows that repeat an id are kept.
+@contextmanager
+def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each job in the block as soon as it ends.
 
-    Sets are known by a 64-bit hash: among a million different sets, two share
-    one with a probability of about 3 in 100 million.
+    Every job there writes its result to the checkpoint folder, so nothing reads them again.
     """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _describe_and_group(rows: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The set of every text of ``rows`` (id, text), and the component of each linked set."""
     bands = Bands(percent)
-    rows = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"),
-                       F.col(f"`{text_column}`").cast("string").alias("text"))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,10 +233,10 @@ def similar_texts(docs: DataFrame, width: int, percent: int, id_column: str = "d
     # One text for each set in a group.
     first = described.groupBy("set_id").agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"))
     needed = groups.select("set_id").distinct().join(first, "set_id")
-    folder = f"{checkpoint_root(docs.sparkSession)}/similar-texts/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(rows.sparkSession)}/similar-texts/{uuid.uuid4().hex}"
     (rows.join(needed, "id").select("set_id", "text", "n_shingles")
      .mapInArrow(sketch, "set_id long, text string, n_shingles long, sketch binary").write.parquet(folder))
-    texts = docs.sparkSession.read.parquet(folder)
+    texts = rows.sparkSession.read.parquet(folder)
 
     def check(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar, by their whole sets."""
@@ -271,7 +274,26 @@ def similar_texts(docs: DataFrame, width: int, percent: int, id_column: str = "d
     rest = placed.groupBy("centre", "i", "j").applyInArrow(
         lambda group: _possible_pairs(group, percent), "a long, b long").distinct()
     roots = connected_components(links.union(check(rest)))
+    return described, roots
+
 
+def similar_texts(docs: DataFrame, width: int, percent: int, id_column: str = "doc_id",
+                  text_column: str = "text") -> DataFrame:
+    """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per row of ``docs``: the id, ``n_shingles`` (distinct runs
+    of ``width`` words, or the whole sequence of a shorter text) and
+    ``component_id``, the smallest id that can be reached over links.  Null
+    and blank texts have no shingles and stand alone.  Ids should be unique
+    integers; rows that repeat an id are kept.
+
+    Sets are known by a 64-bit hash: among a million different sets, two share
+    one with a probability of about 3 in 100 million.
+    """
+    rows = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"),
+                       F.col(f"`{text_column}`").cast("string").alias("text"))
+    with finished_shuffles_removed(docs.sparkSession):
+        described, roots = _describe_and_group(rows, width, percent)
     joined = described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     smallest = joined.where("root is not null").groupBy("root").agg(F.min("id").alias("smallest"))
