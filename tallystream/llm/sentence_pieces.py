@@ -163,11 +163,12 @@ class Encoder:
         # The library reads these when its first batch starts.
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        self.whole = build_tokenizer(data)
+        self.tokenizer = build_tokenizer(data)
+        self.normalizer = self.tokenizer.normalizer
         self.model = PieceModel.parse(data)
         self.by_word = _words_stand_alone(self.model) and not self.model.remove_extra_blanks
-        self.words = build_tokenizer(data)  # for words cut from normalised text
-        self.words.normalizer = self.words.pre_tokenizer = None
+        if self.by_word:  # the library then gets words cut from normalised text
+            self.tokenizer.normalizer = self.tokenizer.pre_tokenizer = None
         self.known: dict[str, bytes] = {}
         self.check_parity(data)
 
@@ -183,7 +184,7 @@ class Encoder:
     def normalize(self, text: str) -> str:
         """What the pipeline's normaliser does, without its character alignment."""
         if self.model.charsmap:
-            return self.whole.normalizer.normalize_str(text)
+            return self.normalizer.normalize_str(text)
         marked = text.replace(" ", MARK)
         return MARK + marked if marked and self.model.dummy_prefix else marked
 
@@ -191,10 +192,10 @@ class Encoder:
         """The ids of each text, as the bytes of 32-bit integers."""
         if not self.by_word:
             return [array("i", e.ids).tobytes()
-                    for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+                    for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         parts = [WORDS.findall(self.normalize(t)) for t in texts]
         new = list(set().union(*parts).difference(self.known))
-        for word, e in zip(new, self.words.encode_batch_fast(new, add_special_tokens=False)):
+        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = array("i", e.ids).tobytes()
         ids = [b"".join(map(self.known.__getitem__, words)) for words in parts]
         if len(self.known) > CACHE_SIZE:
