@@ -18,11 +18,13 @@ from tallystream.functions.wire_time import epoch_millis_to_timestamp, parse_wir
 # Reasons a rating record is set aside, in the order they are tested.
 BAD_REASONS = ("null_value", "empty", "not_object", "bad_movie_id", "bad_rating", "bad_time")
 
-# Largest epoch-millisecond value a timestamp can hold (year 9999).
-_MAX_EPOCH_MILLIS = 253_402_300_799_999
+# Largest epoch-millisecond value a timestamp can hold.
+_MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _BLANK = r"^\s*\z"
+# Java number suffixes and hexadecimal numbers, which a cast would accept.
+_JAVA_NUMBER = r"[0-9.][dDfF]\s*\z|0[xX]"
 _OBJECT_START = r"^\s*\{"
 
 
@@ -56,9 +58,11 @@ def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
     is null).  The decode is staged as successive projections -- parse,
     extract the three fields, type them, convert, classify -- so every
     expensive step (JSON parse, field extraction, type inspection, regular
-    expressions) runs once per record.  Spark keeps the stages apart
+    expressions) runs once per record.  A field named twice takes its last
+    value, which is a setting of the session that this function switches on.  Spark keeps the stages apart
     because each stage's outputs are used more than once by the next.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = F.col(text)
     parsed = df.withColumn("__doc", parse_document(t))
     doc = F.col("__doc")
@@ -89,7 +93,7 @@ def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
         .when((id_type == "STRING") & id_text.rlike(_INTEGER_TEXT), id_text.try_cast("bigint"))
         .alias("movie_id"),
         F.when(_is_number(r_type), F.try_variant_get(F.col("__r"), "$", "double"))
-        .when(r_type == "STRING", r_text.try_cast("double"))
+        .when((r_type == "STRING") & ~r_text.rlike(_JAVA_NUMBER), r_text.try_cast("double"))
         .alias("rating"),
         F.when(_is_number(t_type) & (F.abs(t_number) <= _MAX_EPOCH_MILLIS),
                epoch_millis_to_timestamp(F.floor(t_number)))
@@ -110,13 +114,14 @@ def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
 def summary_fields(doc: Column, value: Column) -> dict[str, Column]:
     """Typed summary fields and a status: ``ok``, ``bad`` or ``null_value``.
 
-    A value is ``ok`` when it is one JSON object whose count is an integer
+    A value is ``ok`` when it is one JSON object whose count is a whole number
     and whose sum and average are numbers (``"NaN"`` and other numeric text
     are accepted, as the exporter writes NaN as text).
     """
     text = value.cast("string")
     c_type = json_type(doc, "count")
-    count = F.when(c_type == "BIGINT", F.try_variant_get(doc, "$.count", "bigint"))
+    number = F.try_variant_get(doc, "$.count", "double")
+    count = F.when(_is_number(c_type) & (number == F.floor(number)), F.try_variant_get(doc, "$.count", "bigint"))
 
     def real(field: str) -> Column:
         t = json_type(doc, field)

@@ -22,18 +22,19 @@ from tallystream.plans.stages import stage
 from tallystream.sources.tables import read_table
 
 
-def log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_log")
-
-
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "titles")
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct record of the log, decoded; partitioned by ``good``."""
-    return stage(spark, data_dir, "records", lambda: ingest_records(log(spark, data_dir)),
-                 partition_by=["good"])
+def log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "rating_log")
+
+
+def records(spark: SparkSession, data_dir: str, log_table: str = "rating_log") -> DataFrame:
+    """Every distinct record of a log, decoded; partitioned by ``good``."""
+    name = "records" if log_table == "rating_log" else f"records-{log_table}"
+    return stage(spark, data_dir, name,
+                 lambda: ingest_records(read_table(spark, data_dir, log_table)), partition_by=["good"])
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:

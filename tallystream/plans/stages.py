@@ -37,7 +37,7 @@ def _app_id(spark: SparkSession) -> str:
 
 def _input_version(spark: SparkSession, data_dir: str) -> str:
     """Number, size and newest time of the files that stages are built from."""
-    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/{{rating_log,titles}}.parquet")
+    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/{{rating_log,checked_log,titles}}.parquet")
     return str(tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first()))
 
 

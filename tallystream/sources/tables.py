@@ -22,6 +22,8 @@ RAW_LOG = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     # Keyed rating records as appended to the rating log.
     "rating_log": RAW_LOG,
+    # Rating records of a sender that validates them; its partitions are numbered as long.
+    "checked_log": T.StructType([T.StructField("log_partition", T.LongType()), *RAW_LOG.fields[1:]]),
     # Keyed summary records exported by an earlier run of the table job.
     "summary_records": RAW_LOG,
     "titles": T.StructType([

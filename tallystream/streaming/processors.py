@@ -36,7 +36,7 @@ def partition_clock() -> StatefulProcessor:
         def handleInputRows(self, key, rows, timerValues):
             high, ptime = self.state.get() if self.state.exists() else (-1, None)
             pdf = pd.concat(list(rows), ignore_index=True)
-            pdf = pdf.drop_duplicates("log_offset")
+            pdf = pdf[pdf["good"].astype(bool)].drop_duplicates("log_offset")
             pdf = pdf[pdf["log_offset"] > high].sort_values("log_offset", kind="stable")
             if pdf.empty:
                 return
@@ -48,6 +48,7 @@ def partition_clock() -> StatefulProcessor:
                 seen = pd.Series(seen, index=own.index)
             event = own.where(own.notna(), seen)
             out = pdf.assign(event_us=event.round().astype("Int64"), has_own_time=own.notna(),
+                             movie_id=pdf["movie_id"].astype("Int64").where(pdf["has_movie"].astype(bool)),
                              time_us=pdf["time_us"].astype("Int64"))
             last_own = own.max()
             new_ptime = ptime

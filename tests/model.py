@@ -52,13 +52,6 @@ def _no_constants(name):
     raise ValueError(f"not JSON: {name}")
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def decode(value: bytes | None):
     """(reason, fields) for one record value; reason None when good."""
     if value is None:
@@ -67,7 +60,7 @@ def decode(value: bytes | None):
     if re.fullmatch(r"[ \t\n\x0b\f\r]*", text):
         return "empty", None
     try:
-        doc = json.JSONDecoder(object_pairs_hook=_no_dupes, parse_constant=_no_constants).raw_decode(text.lstrip(" \t\n\r"))[0]
+        doc = json.JSONDecoder(parse_constant=_no_constants).raw_decode(text.lstrip(" \t\n\r"))[0]
     except ValueError:
         return "not_object", None
     if not isinstance(doc, dict):
@@ -110,10 +103,10 @@ def decode(value: bytes | None):
     return None, {"movie_id": movie_id, "rating": rating, "movie": movie, "time": time}
 
 
-def records(data_dir: str) -> list[dict]:
-    """Distinct records of the rating log, decoded."""
+def records(data_dir: str, log: str = "rating_log") -> list[dict]:
+    """Distinct records of a log, decoded."""
     seen = {}
-    for row in load(data_dir, "rating_log"):
+    for row in load(data_dir, log):
         key = (row["log_partition"], row["log_offset"])
         if key in seen:
             continue
@@ -123,9 +116,9 @@ def records(data_dir: str) -> list[dict]:
     return list(seen.values())
 
 
-def timed(data_dir: str) -> list[dict]:
+def timed(data_dir: str, log: str = "rating_log") -> list[dict]:
     """Good records with event_time / has_own_time, by partition and offset."""
-    good = sorted((r for r in records(data_dir) if r["reason"] is None),
+    good = sorted((r for r in records(data_dir, log) if r["reason"] is None),
                   key=lambda r: (r["log_partition"], r["log_offset"]))
     high: dict[int, datetime] = {}
     for r in good:
@@ -138,8 +131,8 @@ def timed(data_dir: str) -> list[dict]:
     return good
 
 
-def usable(data_dir: str) -> list[dict]:
-    rows = [r for r in timed(data_dir)
+def usable(data_dir: str, log: str = "rating_log") -> list[dict]:
+    rows = [r for r in timed(data_dir, log)
             if r["movie_id"] is not None and r["rating"] is not None and r["event_time"] is not None]
     rows.sort(key=lambda r: (r["log_time"], r["log_partition"], r["log_offset"]))
     for i, r in enumerate(rows, 1):

@@ -115,3 +115,16 @@ def test_global_row_number_matches_a_sort(spark):
         df, [("score", False), ("id", True)], "n", buckets=8).collect()}
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {r[0]: i for i, r in enumerate(want, 1)}
+
+
+def test_decoder_edges(spark):
+    # Values made up for this test.
+    from tallystream.functions.json_codec import decode_rating_values
+    values = {'{"movieId":1,"rating":5,"rating":6}': (None, 6.0),
+              '{"movieId":1,"x":1,"x":2,"rating":"7.5"}': (None, 7.5),
+              '{"movieId":1,"rating":"5d"}': ("bad_rating", None),
+              '{"movieId":1,"rating":"0x1p3"}': ("bad_rating", None),
+              '{"movieId":1,"rating":5,"time":253402300800000}': (None, 5.0)}
+    rows = spark.createDataFrame([(v,) for v in values], "raw_value string")
+    found = decode_rating_values(rows).select("raw_value", "reason", "rating").collect()
+    assert {r.raw_value: (r.reason, r.rating) for r in found} == values

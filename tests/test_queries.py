@@ -445,4 +445,13 @@ def test_audits(spark, data_dir):
 def test_strict_mode(spark, data_dir):
     from tallystream.plans.tables import StrictModeError
     with pytest.raises(StrictModeError):
-        tables.strict_average_rating_table(spark, data_dir)
+        tables.strict_average_rating_table(spark, data_dir, "rating_log")
+    ratings = defaultdict(list)
+    for r in model.usable(data_dir, "checked_log"):
+        ratings[r["movie_id"]].append(r["rating"])
+    found = {r.movie_id: r for r in tables.strict_average_rating_table(spark, data_dir).collect()}
+    assert found.keys() == ratings.keys()
+    for movie, values in ratings.items():
+        assert found[movie].rating_count == len(values)
+        total = sum(values)
+        assert found[movie].rating_sum == pytest.approx(total, nan_ok=True)
