@@ -28,7 +28,7 @@ MARK = "▁"  # stands for a blank inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 BATCH_BYTES = 1 << 20
-CACHE_SIZE = 1 << 19  # words remembered by a Python worker before it starts afresh
+CACHE_SIZE = 1 << 17  # words remembered by a Python worker before it starts afresh
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 PROBES = ["", " ", "a", "Hello world", "  two  blanks ", "tabs\tand\nlines\r\n", "café naïve",
