@@ -26,6 +26,8 @@ _BLANK = r"^\s*\z"
 # Java number suffixes and hexadecimal numbers, which a cast would accept.
 _JAVA_NUMBER = r"[0-9.][dDfF]\s*\z|0[xX]"
 _OBJECT_START = r"^\s*\{"
+_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*\z"
+_TWELVE_HOUR = r" (0?[1-9]|1[0-2]):"
 
 
 def json_type(doc: Column, field: str) -> Column:
@@ -55,24 +57,29 @@ def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
     """Add the typed rating fields and ``reason`` (null if good) to ``df``.
 
     ``text`` names the record value as a string column (null when the value
-    is null).  The decode is staged as successive projections -- parse,
+    is null); ``twelve_hour`` tells whether the time was text with an
+    hour from 1 to 12, which may stand for morning or afternoon.  The decode is staged as successive projections -- parse,
     extract the three fields, type them, convert, classify -- so every
     expensive step (JSON parse, field extraction, type inspection, regular
-    expressions) runs once per record.  A field named twice takes its last
-    value, which is a setting of the session that this function switches on.  Spark keeps the stages apart
-    because each stage's outputs are used more than once by the next.
+    expressions) runs once per record.  Spark keeps the stages apart because
+    each stage's outputs are used more than once by the next.
+
+    A field named twice takes its last value, which is a setting of the
+    session that this function switches on.  Values are parsed as the only
+    element of an array, since the parser would ignore text after an object.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = F.col(text)
-    parsed = df.withColumn("__doc", parse_document(t))
+    parsed = df.withColumn("__doc", parse_document(F.concat(F.lit("["), t, F.lit("]"))))
     doc = F.col("__doc")
     fields = parsed.select(
         "*",
-        F.try_variant_get(doc, "$.movieId", "variant").alias("__id"),
-        F.try_variant_get(doc, "$.rating", "variant").alias("__r"),
-        F.try_variant_get(doc, "$.time", "variant").alias("__t"),
-        F.try_variant_get(doc, "$.movie", "string").alias("movie"),
-        (doc.isNotNull() & t.rlike(_OBJECT_START)).alias("__object"),
+        F.try_variant_get(doc, "$[0].movieId", "variant").alias("__id"),
+        F.try_variant_get(doc, "$[0].rating", "variant").alias("__r"),
+        F.try_variant_get(doc, "$[0].time", "variant").alias("__t"),
+        F.try_variant_get(doc, "$[0].movie", "string").alias("movie"),
+        (doc.isNotNull() & t.rlike(_ONE_OBJECT)
+         & F.try_variant_get(doc, "$[1]", "variant").isNull()).alias("__object"),
     ).drop("__doc")
     typed = fields.select(
         "*",
@@ -99,6 +106,7 @@ def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
                epoch_millis_to_timestamp(F.floor(t_number)))
         .when(t_type == "STRING", parse_wire_time(t_text))
         .alias("time"),
+        F.coalesce((t_type == "STRING") & t_text.rlike(_TWELVE_HOUR), F.lit(False)).alias("twelve_hour"),
     )
     reason = (F.when(t.isNull(), F.lit("null_value"))
               .when(t.rlike(_BLANK), F.lit("empty"))
@@ -159,7 +167,7 @@ def summary_record_value(movie_id: Column, count: Column, total: Column,
 
 
 def rating_record_value(movie_id: Column, rating: Column, movie: Column,
-                        time_text: Column) -> Column:
-    """UTF-8 JSON bytes of a rating; nulls written as null, NaN as "NaN"."""
+                        time: Column) -> Column:
+    """UTF-8 JSON bytes of a rating, its time as text or a number; nulls written as null, NaN as "NaN"."""
     return _json_bytes({"movieId": movie_id, "rating": rating, "movie": movie,
-                        "time": time_text})
+                        "time": time})

@@ -126,6 +126,18 @@ def partition_time(timed: DataFrame) -> DataFrame:
         F.min(F.when(own, F.col("log_offset"))).alias("first_dated_offset"))
 
 
+def late_share(ratings: DataFrame, late_seconds: int = 86_400) -> DataFrame:
+    """Per append day and log partition, the share of ratings made over ``late_seconds`` earlier.
+
+    A rating without a payload time counts but is never late.
+    """
+    delay = F.unix_micros("log_time") - F.unix_micros("time")
+    return (ratings.groupBy(utc_day(F.col("log_time")).alias("day"), "log_partition")
+            .agg(F.count(F.lit(1)).alias("ratings"),
+                 F.count_if(delay > late_seconds * 1_000_000).alias("late_ratings"))
+            .withColumn("late_share", F.col("late_ratings") / F.col("ratings")))
+
+
 def log_ends(raw: DataFrame) -> DataFrame:
     """Per log partition: end offset (largest + 1) and last append time."""
     return raw.groupBy("log_partition").agg(

@@ -24,13 +24,29 @@ def summary_records(table: DataFrame) -> DataFrame:
                              F.col("rating_avg"), F.col("movie_name")).alias("record_value"))
 
 
-def rating_records(ratings: DataFrame, time_col: str) -> DataFrame:
-    """Ratings as keyed JSON records with the time in the wire format."""
+def rating_records(ratings: DataFrame, time_col: str, lossless: bool = False) -> DataFrame:
+    """Ratings as keyed JSON records.
+
+    The time is text on a 12-hour clock without marker, as the rating
+    producers write it, or with ``lossless`` a number of epoch milliseconds.
+    """
+    time = F.unix_millis(time_col) if lossless else format_wire_time(F.col(time_col))
     return ratings.select(
         "*",
         long_to_key(F.col("movie_id")).alias("record_key"),
-        rating_record_value(F.col("movie_id"), F.col("rating"), F.col("movie"),
-                            format_wire_time(F.col(time_col))).alias("record_value"))
+        rating_record_value(F.col("movie_id"), F.col("rating"), F.col("movie"), time).alias("record_value"))
+
+
+def restore_half_days(records: DataFrame) -> DataFrame:
+    """Move times of the 12-hour clock to the half day nearer to the append time; adds ``shifted``."""
+    later = F.timestamp_micros(F.unix_micros("time") + 12 * 3_600_000_000)
+
+    def distance(time: Column) -> Column:
+        return F.abs(F.unix_micros("log_time") - F.unix_micros(time))
+
+    shifted = F.col("twelve_hour") & (distance(later) < distance(F.col("time")))
+    return (records.withColumn("shifted", F.coalesce(shifted, F.lit(False)))
+            .withColumn("time", F.when(F.col("shifted"), later).otherwise(F.col("time"))))
 
 
 def decode_summaries(raw: DataFrame) -> DataFrame:

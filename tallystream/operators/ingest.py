@@ -52,7 +52,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 RECORD_COLUMNS = ["log_partition", "log_offset", "log_time", "record_key", "value_digest",
-                  "value_size", "movie_id", "rating", "movie", "time", "reason", "raw_value", "good"]
+                  "value_size", "movie_id", "rating", "movie", "time", "twelve_hour", "reason", "raw_value",
+                  "good"]
 
 
 def ingest_records(raw: DataFrame) -> DataFrame:

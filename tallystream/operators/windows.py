@@ -49,3 +49,16 @@ def window_counts(placed: DataFrame, count_name: str, grace_s: int = GRACE_SECON
               .agg(F.count(F.lit(1)).alias(count_name)))
     return counts.withColumn(
         "closed", F.unix_micros("window_end") + _micros(grace_s) <= F.unix_micros(final_time))
+
+
+def reconcile(updates: DataFrame, closed: DataFrame, pending: DataFrame, late: DataFrame) -> DataFrame:
+    """Compare the outputs of the window jobs with the updates they counted, per movie."""
+    one = F.lit(1).cast("bigint")
+    parts = {"updates": (updates, one), "closed": (closed, F.col("update_count")),
+             "pending": (pending, F.col("update_count")), "late": (late, one)}
+    rows = [df.groupBy("movie_id").agg(F.sum(n).alias(name)) for name, (df, n) in parts.items()]
+    both = rows[0]
+    for other in rows[1:]:
+        both = both.unionByName(other, allowMissingColumns=True)
+    return (both.groupBy("movie_id").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts])
+            .withColumn("balanced", F.col("updates") == F.col("closed") + F.col("pending") + F.col("late")))

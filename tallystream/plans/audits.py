@@ -30,6 +30,11 @@ def rating_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.quality_profile(base.timed(spark, data_dir), base.titles(spark, data_dir))
 
 
+def late_rating_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per append day and log partition, the share of usable ratings over a day old on arrival."""
+    return audits.late_share(base.accepted(spark, data_dir))
+
+
 def untitled_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies that receive usable ratings but have no title."""
     return audits.untitled(base.accepted(spark, data_dir), base.titles(spark, data_dir))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import exports
 from tallystream.plans import base, core
+from tallystream.session import checkpoint_root
 from tallystream.sources.tables import read_table
 
 
@@ -76,30 +79,44 @@ def window_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.col("update_count")).alias("line"))
 
 
-def write_published_ratings(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
-                            options: dict | None = None) -> None:
-    """Append the publish requests' records in request, then sending, order."""
-    exports.write_records(publish_ratings(spark, data_dir), target, ["request_id", "position"],
-                          fmt, options)
+def rewritten_ratings(spark: SparkSession, data_dir: str, lossless: bool = True) -> DataFrame:
+    """Every decoded rating as a new record, its time moved to the right half of the day."""
+    restored = exports.restore_half_days(base.records(spark, data_dir).where("good").drop("record_key"))
+    return exports.rating_records(restored, "time", lossless).select(
+        "log_partition", "log_offset", "movie_id", "time", "shifted", "record_key", "record_value")
+
+
+def _write(spark: SparkSession, records: DataFrame, order: list[str], target: str | None) -> DataFrame:
+    """Append records to the folder ``target``, or to a new one, and read the folder back."""
+    target = target or f"{checkpoint_root(spark)}/record-logs/{uuid.uuid4().hex}"
+    exports.write_records(records, target, order)
+    return spark.read.schema(records.schema).parquet(target)
+
 
+def write_published_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the publish requests' records to a log, in request, then sending, order."""
+    return _write(spark, publish_ratings(spark, data_dir), ["request_id", "position"], target)
 
-def write_summary_updates(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
-                          options: dict | None = None) -> None:
-    """Append every summary update record to the output log in arrival order."""
-    exports.write_records(publish_summary_updates(spark, data_dir), target, ["seq"], fmt, options)
 
+def write_summary_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append every summary update record to a log in arrival order."""
+    return _write(spark, publish_summary_updates(spark, data_dir), ["seq"], target)
 
-def write_summaries(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
-                    options: dict | None = None) -> None:
+
+def write_summaries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the current summary records, one per movie."""
-    exports.write_records(export_summaries(spark, data_dir), target, ["movie_id"], fmt, options)
+    return _write(spark, export_summaries(spark, data_dir), ["movie_id"], target)
 
 
-def write_typed_ratings(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet",
-                        options: dict | None = None) -> None:
+def write_typed_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the re-keyed rating records in offset order within each log partition."""
-    exports.write_records(export_typed_ratings(spark, data_dir), target,
-                          ["log_partition", "log_offset"], fmt, options)
+    return _write(spark, export_typed_ratings(spark, data_dir), ["log_partition", "log_offset"], target)
+
+
+def write_lossless_log(spark: SparkSession, data_dir: str, target: str | None = None,
+                       lossless: bool = True) -> DataFrame:
+    """Rewrite the rating log with exact times, or with ``lossless=False`` in the 12-hour format."""
+    return _write(spark, rewritten_ratings(spark, data_dir, lossless), ["log_partition", "log_offset"], target)
 
 
 def write_window_lines(spark: SparkSession, data_dir: str, sink: str) -> DataFrame:

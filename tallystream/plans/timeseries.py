@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tallystream.functions.wire_time import utc_day
 from tallystream.operators import timeseries
 from tallystream.operators.summary import attach_title
-from tallystream.operators.windows import GRACE_SECONDS, WINDOW_SECONDS, place_in_windows, window_counts
+from tallystream.operators.windows import (
+    GRACE_SECONDS,
+    WINDOW_SECONDS,
+    place_in_windows,
+    reconcile,
+    window_counts,
+)
 from tallystream.plans import base, core
 
 
@@ -63,19 +69,6 @@ def event_time_window_counts(spark: SparkSession, data_dir: str, size_s: int = W
 
 
 def window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per movie: updates = closed window counts + open window counts + late updates."""
-    placed = core.placed_updates(spark, data_dir)
-    final_time = placed.select(F.max("stream_time")).scalar()
-    per_window = (placed.groupBy("movie_id", "window_end")
-                  .agg(F.count(F.lit(1)).alias("rows"),
-                       F.sum(F.when(F.col("late"), 1).otherwise(0)).alias("late"))
-                  .withColumn("kept", F.col("rows") - F.col("late"))
-                  .withColumn("closed", F.unix_micros("window_end")
-                              + F.lit(GRACE_SECONDS * 1_000_000) <= F.unix_micros(final_time)))
-    per_movie = per_window.groupBy("movie_id").agg(
-        F.sum("rows").cast("bigint").alias("updates"),
-        F.sum(F.when(F.col("closed"), F.col("kept")).otherwise(0)).cast("bigint").alias("closed"),
-        F.sum(F.when(~F.col("closed"), F.col("kept")).otherwise(0)).cast("bigint").alias("pending"),
-        F.sum("late").cast("bigint").alias("late"))
-    return per_movie.withColumn(
-        "balanced", F.col("updates") == F.col("closed") + F.col("pending") + F.col("late"))
+    """Per movie: whether updates = closed window counts + open window counts + late updates."""
+    return reconcile(core.rating_changelog(spark, data_dir), core.windowed_update_counts(spark, data_dir),
+                     core.pending_windows(spark, data_dir), core.late_updates(spark, data_dir))

@@ -60,7 +60,7 @@ def decode(value: bytes | None):
     if re.fullmatch(r"[ \t\n\x0b\f\r]*", text):
         return "empty", None
     try:
-        doc = json.JSONDecoder(parse_constant=_no_constants).raw_decode(text.lstrip(" \t\n\r"))[0]
+        doc = json.loads(text, parse_constant=_no_constants)
     except ValueError:
         return "not_object", None
     if not isinstance(doc, dict):

@@ -12,6 +12,9 @@ from tallystream.operators.ingest import decode_rating_log
 
 # Made-up record values covering each decoding rule.
 CODEC_CASES = [
+    ('{"movieId":1,"rating":5} x', "not_object", None, None),
+    ('{"movieId":1,"rating":5} {"movieId":2}', "not_object", None, None),
+    ('{"movieId":1,"rating":5},{"movieId":2}', "not_object", None, None),
     ('{"movieId":1,"rating":7,"x":1}', None, 1, 7.0),
     ('{"movieId":"1","rating":"7.5"}', None, 1, 7.5),
     ('{"movieId":1.9,"rating":7}', "bad_movie_id", None, None),

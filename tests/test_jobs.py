@@ -1,13 +1,18 @@
 """Table-writing jobs: committed versions, idempotent upserts, strict mode, resume."""
 
+import json
 import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallystream.plans import base, core, jobs, tables
+from tallystream.operators import exports as codecs
+from tallystream.operators.windows import reconcile
+from tallystream.plans import base, core, exports, jobs, tables
 from tallystream.plans.tables import StrictModeError
 from tallystream.session import checkpoint_root
+from tallystream.sources.tables import read_table
 
 
 def _root(spark, name):
@@ -72,3 +77,61 @@ def test_record_writers(spark, data_dir):
     lines = root + "/window-lines"
     windows = exports.write_window_lines(spark, data_dir, lines)
     assert spark.read.text(lines).count() == windows.count()
+
+
+def test_resume_takes_up_appended_records(spark, data_dir):
+    folder = _root(spark, "growing")
+    log = read_table(spark, data_dir, "rating_log")
+    early = F.pmod(F.hash("log_partition"), F.lit(2)) == 0
+    for name in ("titles", "consumer_offsets"):
+        read_table(spark, data_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    log.where(early).write.parquet(f"{folder}/rating_log.parquet")
+    root = _root(spark, "growing-table")
+    jobs.resume_job(spark, folder, root)
+    log.where(~early).write.mode("append").parquet(f"{folder}/rating_log.parquet")
+    assert _table(jobs.resume_after_stop(spark, folder, root)) == _table(core.average_rating_table(spark, data_dir))
+
+
+def test_stored_summaries_are_updated_once(spark, data_dir):
+    root = _root(spark, "summary-log")
+    rows = jobs.update_stored_summaries(spark, data_dir, root).collect()
+    merged = {r.movie_id: r for r in tables.merge_summary(spark, data_dir).collect()}
+    assert {r.movie_id for r in rows} == {r.movie_id for r in core.average_rating_table(spark, data_dir).collect()}
+    assert all(r.rating_count == merged[r.movie_id].rating_count for r in rows)
+    assert json.loads(bytes(rows[0].record_value))["count"] == rows[0].rating_count
+    assert jobs.update_stored_summaries(spark, data_dir, root).isEmpty()
+
+    stored = read_table(spark, data_dir, "summary_records")
+    appended = spark.createDataFrame(
+        [(r.log_partition, r.log_offset, None, r.record_key, r.record_value) for r in rows], stored.schema)
+    places = stored.union(appended).select("log_partition", "log_offset")
+    assert places.distinct().count() == stored.select("log_partition", "log_offset").distinct().count() + len(rows)
+    now = _table(codecs.compact_summaries(codecs.decode_summaries(stored.union(appended))))
+    before = {r.movie_id: r.rating_count for r in exports.compact_summary_records(spark, data_dir).collect()}
+    assert now == sorted((before | {r.movie_id: r.rating_count for r in rows}).items())
+
+
+def test_partitioned_changelog_counts_each_movie_in_offset_order(spark, data_dir):
+    rows = core.rating_changelog_partitioned(spark, data_dir).collect()
+    final = {r.movie_id: r.rating_count for r in core.average_rating_table(spark, data_dir).collect()}
+    counts = {}
+    for r in sorted(rows, key=lambda r: (r.log_partition, r.log_offset)):
+        counts.setdefault(r.movie_id, []).append(r.rating_count)
+    assert {m: len(c) for m, c in counts.items()} == final
+    assert all(c == list(range(1, len(c) + 1)) for c in counts.values())
+
+
+def test_reconciliation_reports_a_wrong_window_count(spark, data_dir):
+    closed = core.windowed_update_counts(spark, data_dir)
+    wrong = closed.select("movie_id").first().movie_id
+    altered = closed.withColumn("update_count", F.col("update_count") + (F.col("movie_id") == wrong).cast("int"))
+    rows = reconcile(core.rating_changelog(spark, data_dir), altered, core.pending_windows(spark, data_dir),
+                     core.late_updates(spark, data_dir)).collect()
+    assert {r.movie_id for r in rows if not r.balanced} == {wrong}
+
+
+def test_lossless_records_keep_their_time(spark, data_dir):
+    for r in exports.rewritten_ratings(spark, data_dir).limit(200).collect():
+        value = json.loads(bytes(r.record_value))
+        assert set(value) == {"movieId", "rating", "movie", "time"}
+        assert value["time"] == (None if r.time is None else round(r.time.timestamp() * 1000))

@@ -30,4 +30,4 @@ def test_running_values_never_gather_the_log(spark, data_dir):
     plan = _plan(rating_changelog(base.ordered(spark, data_dir), base.titles(spark, data_dir)))
     singles = plan.count("SinglePartition")
     assert singles <= 1
-    assert re.search(r"Window \[.*windowspecdefinition\(movie_id#\d+L?, __slice", plan)
+    assert re.search(r"Window \[.*windowspecdefinition\(movie_id#\d+L?, __block", plan)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tallystream.plans import audits, core, exports, reports, tables, timeseries
+from tallystream.plans import audits, core, exports, jobs, reports, tables, timeseries
 from tests import model
 
 UTC = timezone.utc
@@ -200,7 +200,7 @@ def test_merge_laws(spark, data_dir):
     assert set(a) == set(b)
     for m in a:
         assert a[m].rating_count == b[m].rating_count and _same(a[m].rating_sum, b[m].rating_sum)
-    resumed = {r.movie_id: r for r in tables.resume_after_stop(spark, data_dir).collect()}
+    resumed = {r.movie_id: r for r in jobs.resume_after_stop(spark, data_dir).collect()}
     full = {r.movie_id: r for r in core.average_rating_table(spark, data_dir).collect()}
     assert set(resumed) == set(full)
     for m in full:
