@@ -104,9 +104,10 @@ def signatures(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.nda
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """One bit per bucket: whether it holds an odd number of elements.
 
-    There are at least four buckets per element, in a power of two of bytes.
+    There are at least two buckets per element, in a power of two of bytes:
+    enough to tell most candidates apart, at half a byte or less per element.
     """
-    bits = 1 << max(6, int(4 * len(shingles) - 1).bit_length())
+    bits = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
     counts = np.bincount((mix(shingles ^ np.uint64(0xC0DE)) & np.uint64(bits - 1)).astype(np.int64),
                          minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
@@ -272,7 +273,7 @@ def _describe_and_group(rows: DataFrame, width: int, percent: int) -> tuple[Data
                       .otherwise(2).alias("side"))
               .join(texts.drop("text"), "set_id"))
     rest = placed.groupBy("centre", "i", "j").applyInArrow(
-        lambda group: _possible_pairs(group, percent), "a long, b long").distinct()
+        lambda group: _possible_pairs(group, percent), "a long, b long").distinct().checkpoint()
     roots = connected_components(links.union(check(rest)))
     return described, roots
 
