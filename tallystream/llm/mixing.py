@@ -7,98 +7,97 @@ time and deadline.  Of the blocks released so far, the one with the earliest
 deadline comes next, which keeps every source within one block of its share
 after any number of slots.
 
-Shares are whole numbers of slots in a fixed period, so the order repeats and
-only one period is worked out, from the number of rows per source; every row
-then finds its place by arithmetic.  When a source is used up, the shares of
-the others grow and a new period begins.  No row is dropped or repeated.
+Both times are worked out from the exact weights in whole numbers, so nothing
+adds up however long the mixture is.  When a source is used up, the shares of
+the others grow and the count of slots begins anew.  No row is dropped or
+repeated.
+
+The driver goes through the turns once, one step per block, and keeps only how
+far each source has come every ``RUN_SLOTS`` slots.  From these states, tasks
+deal the same turns again and note them for the rows.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
+from itertools import islice, repeat
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16
-PERIOD = 1000
+RUN_SLOTS = 1 << 16
 PARTS = 256  # each source is ranked in so many tasks
 
+# A run of slots: for each source its weight, its blocks before the count began, and those since.
+RUN = "start long, slots long, sources array<struct<source: string, weight: double, first: long, done: long>>"
+
 
 def shares(weights: dict[str, float]) -> dict[str, int]:
-    """Slots of each source in a period: in proportion, at least one each."""
-    period = max(PERIOD, 4 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (slots[s] - exact[s], s))
-    for i in range(period - sum(slots.values())):
-        slots[by_rest[i % len(by_rest)]] += 1
-    while sum(slots.values()) > period:
-        slots[max(slots, key=lambda s: (slots[s], s))] -= 1
-    return slots
-
-
-def one_period(slots: dict[str, int]) -> list[str]:
-    """The sources of a period's slots, by earliest deadline among released blocks."""
-    period = sum(slots.values())
-    waiting = [(0, s, 0) for s in slots]  # release, source, block
+    """Whole numbers in exactly the proportion of the weights; a weight of zero becomes a minute one."""
+    least = (max(weights.values()) or 1.0) * 2.0 ** -60
+    exact = {s: Fraction(max(w, least)) for s, w in weights.items()}
+    unit = max(w.denominator for w in exact.values())  # all are powers of two
+    return {s: int(w * unit) for s, w in exact.items()}
+
+
+def turns(weights: dict[str, float], done: dict[str, int]) -> Iterator[str]:
+    """The source of every slot, by earliest deadline among released blocks, without end.
+
+    ``done`` blocks of each source have had their turn.
+    """
+    if len(weights) == 1:
+        yield from repeat(*weights)
+    share = shares(weights)
+    whole = sum(share.values())
+    now = sum(done.values())
+    waiting = [(done[s] * whole // share[s], s, done[s]) for s in share]  # release, source, block
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []  # deadline, source, block
-    order = []
-    for now in range(period):
+    while True:
         while waiting and waiting[0][0] <= now:
             _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // slots[source]), source, block))
+            heapq.heappush(ready, (-(-(block + 1) * whole // share[source]), source, block))
         _, source, block = heapq.heappop(ready)
-        order.append(source)
-        if block + 1 < slots[source]:
-            heapq.heappush(waiting, ((block + 1) * period // slots[source], source, block + 1))
-    return order
+        yield source
+        heapq.heappush(waiting, ((block + 1) * whole // share[source], source, block + 1))
+        now += 1
 
 
-@dataclass
-class Stretch:
-    """Blocks of one source, from ``first`` to before ``until``, that repeat with a period."""
-
-    until: int
-    first: int
-    start: int
-    period: int
-    places: list[int]
-
-
-def plan(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, list[Stretch]]:
-    """Where every block of every source goes."""
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done = dict.fromkeys(left, 0)
-    stretches: dict[str, list[Stretch]] = {s: [] for s in left}
-    start = 0
+def plan(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
+    """All slots, in runs as ``RUN`` describes them."""
+    first, left = dict.fromkeys(blocks, 0), {s: n for s, n in blocks.items() if n > 0}
+    start, runs = 0, []
     while left:
-        slots = shares({s: weights[s] for s in left})
-        order = one_period(slots)
-        repeats = min(n // slots[s] for s, n in left.items())
-        # Whole periods first, then a part of one, up to the end of a source.
-        for times in (repeats, 1):
-            places: dict[str, list[int]] = {}
-            used = 0
-            for used, source in enumerate(order, 1):
-                places.setdefault(source, []).append(used - 1)
-                if times * len(places[source]) == left[source] and times == 1:
+        done = dict.fromkeys(left, 0)
+        order = turns({s: weights[s] for s in left}, dict(done))
+        while all(done[s] < n for s, n in left.items()):
+            state = [(s, float(weights[s]), first[s], done[s]) for s in left]
+            slots = 0
+            for source in islice(order, RUN_SLOTS):
+                slots += 1
+                done[source] += 1
+                if done[source] == left[source]:
                     break
-            if not times:
-                continue
-            for source, at in places.items():
-                n = times * len(at)
-                stretches[source].append(Stretch(done[source] + n, done[source], start, len(order), at))
-                done[source] += n
-                left[source] -= n
-            start += (times - 1) * len(order) + used
-            if not all(left.values()):
-                break
-        left = {s: n for s, n in left.items() if n}
-    return stretches
+            runs.append((start, slots, state))
+            start += slots
+        for s, n in done.items():
+            first[s] += n
+        left = {s: n - done[s] for s, n in left.items() if n > done[s]}
+    return runs
+
+
+def slots_of(run: tuple) -> dict[str, tuple[int, list[int]]]:
+    """For each source with a turn in the run: its first block there, and the slots from that block on."""
+    start, slots, sources = run
+    order = turns({s: weight for s, weight, _, _ in sources}, {s: done for s, _, _, done in sources})
+    found: dict[str, list[int]] = {}
+    for slot, source in enumerate(islice(order, slots), start):
+        found.setdefault(source, []).append(slot)
+    return {s: (first + done, found[s]) for s, _, first, done in sources if s in found}
 
 
 def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
@@ -112,8 +111,8 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
     after blocks that are not full.  Repeated rows get a place each.  Existing
     columns with these two names are replaced.
 
-    One number per source reaches the driver.  A source that holds most rows
-    is ranked in ``PARTS`` parts.
+    One number per source and part reaches the driver: a source is ranked in
+    ``PARTS`` parts, also when it holds most rows.
     """
     spark = docs.sparkSession
     docs = docs.drop("slot", "position")
@@ -124,27 +123,40 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
         F.xxhash64(F.lit(11), F.col(f"`{key}`")).alias("draw"), F.xxhash64(*names).alias("tie"))
     rows = rows.withColumn("part", F.shiftrightunsigned("draw", 56).cast("int"))
 
-    sizes = rows.groupBy("from", "part").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("from").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("from", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    counts = {r["from"]: r.n for r in sizes.groupBy("from").agg(F.sum("n").alias("n")).collect()}
+    sizes = rows.groupBy("from", "part").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts: dict[str, int] = {}
+    parts: dict[str, list[tuple[int, int, int]]] = {}  # part, its first rank, the rank after its last one
+    for name, part, n in sorted(sizes):
+        offset = counts.get(name, 0)
+        counts[name] = offset + n
+        parts.setdefault(name, []).append((part, offset, offset + n))
     given = {f"={s}": w for s, w in (weights or {}).items()}
-    placed = plan({s: -(-n // BLOCK_ROWS) for s, n in counts.items()},
-                  {s: given.get(s, n ** temperature) for s, n in counts.items()})
-    stretches = spark.createDataFrame(
-        [(s, [(x.until, x.first, x.start, x.period, x.places) for x in xs]) for s, xs in placed.items()],
-        "from string, stretches array<struct<until: bigint, first: bigint, start: bigint, period: int, "
-        "places: array<int>>>")
+    runs = plan({s: -(-n // BLOCK_ROWS) for s, n in counts.items()},
+                {s: given.get(s, n ** temperature) for s, n in counts.items()})
+
+    def deal(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start, slots, sources in batch.itertuples(index=False):
+                found = []
+                run = (start, slots, [(x["source"], x["weight"], x["first"], x["done"]) for x in sources])
+                for name, (first, at) in slots_of(run).items():
+                    for part, offset, end in parts[name]:
+                        low = max(first, offset // BLOCK_ROWS)
+                        high = min(first + len(at), -(-end // BLOCK_ROWS))
+                        if low < high:
+                            found.append((name, part, offset, low, at[low - first:high - first]))
+                yield pd.DataFrame(found, columns=["from", "part", "offset", "first", "slots"])
+
+    dealt = spark.createDataFrame(runs, RUN).mapInPandas(
+        deal, "from string, part int, offset long, first long, slots array<long>")
+    places = dealt.groupBy("from", "part").agg(
+        F.min("offset").alias("offset"), F.min("first").alias("first"),
+        F.flatten(F.array_sort(F.collect_list(F.struct("first", "slots")))["slots"]).alias("slots"))
 
     within = Window.partitionBy("from", "part").orderBy("draw", "tie")
-    ranked = rows.join(offsets, ["from", "part"]).withColumn(
-        "rank", F.col("offset") + F.row_number().over(within) - 1)
-    block = F.floor(F.col("rank") / BLOCK_ROWS)
-    found = (ranked.withColumn("block", block).join(F.broadcast(stretches), "from")
-             .withColumn("at", F.element_at(F.filter("stretches", lambda x: F.col("block") < x["until"]), 1)))
-    turn = F.col("block") - F.col("at.first")
-    per = F.size("at.places")
-    slot = (F.col("at.start") + F.floor(turn / per) * F.col("at.period")
-            + F.get(F.col("at.places"), (turn % per).cast("int")))
-    return found.withColumn("slot", slot.cast("long")).select(
-        "row.*", "slot", (F.col("slot") * BLOCK_ROWS + F.col("rank") % BLOCK_ROWS).alias("position"))
+    # Joined after ranking, by the same keys: the rows are shuffled once.
+    ranked = rows.withColumn("number", F.row_number().over(within) - 1).join(places, ["from", "part"])
+    rank = F.col("offset") + F.col("number")
+    block = F.floor(rank / BLOCK_ROWS)
+    slot = F.get(F.col("slots"), (block - F.col("first")).cast("int"))
+    return ranked.select("row.*", slot.alias("slot"), (slot * BLOCK_ROWS + rank % BLOCK_ROWS).alias("position"))

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 
@@ -136,14 +137,31 @@ def test_similar_texts_match_all_pairs(docs, empty):
     assert similar_texts(empty, 4, 85).count() == 0
 
 
-def test_every_prefix_follows_the_weights():
-    slots = mixing.shares({"a": 0.5, "b": 0.3, "c": 0.1999, "d": 0.0001})
-    order = mixing.one_period(slots)
-    seen = collections.Counter()
-    for n, source in enumerate(order, 1):
+@pytest.mark.parametrize("weights", [
+    {"a": 5000, "b": 3000, "c": 1999, "d": 1},
+    {"big": 9.5, **{f"s{i}": 1.0 for i in range(19)}},
+    {f"s{i}": (i + 1) ** 0.5 for i in range(30)},
+])
+def test_every_prefix_follows_the_weights(weights):
+    total, seen = sum(weights.values()), collections.Counter()
+    order = mixing.turns(weights, dict.fromkeys(weights, 0))
+    for n, source in enumerate(itertools.islice(order, 60000), 1):
         seen[source] += 1
-        assert all(abs(seen[s] - n * k / len(order)) < 1 for s, k in slots.items())
-    assert seen == slots
+        assert all(abs(seen[s] * total - n * w) < total for s, w in weights.items())
+
+
+def test_runs_of_turns_join_without_a_seam(monkeypatch):
+    blocks, weights = {"a": 900, "b": 250, "c": 31, "d": 0}, {"a": 3.0, "b": 1.7, "c": 0.01, "d": 1.0}
+    whole = [x for run in mixing.plan(blocks, weights) for x in mixing.slots_of(run).items()]
+    monkeypatch.setattr(mixing, "RUN_SLOTS", 7)
+    found = collections.defaultdict(list)
+    for run in mixing.plan(blocks, weights):
+        for source, (first, slots) in mixing.slots_of(run).items():
+            assert first == len(found[source])
+            found[source] += slots
+    assert sorted(sum(found.values(), [])) == list(range(1181))
+    assert {s: len(x) for s, x in found.items()} == {"a": 900, "b": 250, "c": 31}
+    assert all(found[s][first:first + len(slots)] == slots for s, (first, slots) in whole)
 
 
 def test_mixing_places_every_row_once(docs, empty, spark):
