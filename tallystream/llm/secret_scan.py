@@ -37,6 +37,11 @@ _PAIR = re.compile(r"""
     (?<![\w.-]) ["']? (?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,63}) ["']? [ \t]* (?::=|=>|=(?!=)|:(?!:)) [ \t]*
     (?: "(?P<double>[^"\\\n]*)" | '(?P<single>[^'\\\n]*)'
       | \$?\{?(?P<ref>[A-Za-z_][A-Za-z0-9_.]*)\}?(?=[ \t]*(?:[;,\#)\n]|$)) )""", re.VERBOSE)
+# A line of a configuration file whose value has no quotes; it ends with the line or before a comment.
+_LINE = re.compile(r"""
+    ^[ \t]*+ (?:(?:export|set|-)[ \t]++)* ["']? (?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,63}) ["']? [ \t]*+
+    (?:=(?!=)|:(?![:=])) [ \t]*+ (?P<plain>[^\s"']\S*+) (?=[ \t\r]*+(?:$|\#|;|//))""", re.VERBOSE | re.MULTILINE)
+_CODE = re.compile(r"[A-Za-z_][\w.]*(?:\(.*\)|\[.*\])?[;,)]|[A-Za-z_][\w.]*[(\[].*[)\]]")  # names in statements, and calls
 
 
 def _name_score(name: str) -> float:
@@ -54,11 +59,19 @@ def _value_score(value: str) -> float:
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """The literals that sensitive names are given, directly or through other names."""
+    """The literals that sensitive names are given, directly or through other names.
+
+    A value without quotes is a literal unless it is the name of a known
+    constant or reads as code.
+    """
     literals: dict[str, tuple[int, int]] = {}
     scores: dict[tuple[int, int], float] = {}
-    for m in _PAIR.finditer(text):
-        group = "double" if m["double"] is not None else "single" if m["single"] is not None else "ref"
+    for m in sorted([*_PAIR.finditer(text), *_LINE.finditer(text)], key=lambda m: m.start("name")):
+        group = m.lastgroup
+        if group == "plain":
+            value = m["plain"]
+            if value.strip("${};,") in literals or value == m["name"].split(".")[-1] or _CODE.fullmatch(value):
+                continue
         span = literals.get(m["ref"]) if group == "ref" else m.span(group)
         if span is None:
             continue

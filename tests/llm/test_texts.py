@@ -121,6 +121,12 @@ def test_fixed_patterns_for_secrets():
 @pytest.mark.parametrize("text, found", [  # made-up credentials
     ('x = "Zk9$fj2Lq0"\nDB_PWD = x\n', ["Zk9$fj2Lq0"]),
     ('private_key: "aB3xx91kLm"', ["aB3xx91kLm"]),
+    ("DB_PWD=hunter2Xyz9", ["hunter2Xyz9"]),
+    ("[db]\r\nexport AWS_SECRET_ACCESS_KEY=wJalr/K7x+Qz9  # old\r\n", ["wJalr/K7x+Qz9"]),
+    ("db:\n  - private_key: aB3xx91kLm#7\n  - port: 5432", ["aB3xx91kLm#7"]),
+    ("base=Zk9fj2Lq0\nDB_PWD=${base}\n", ["Zk9fj2Lq0"]),
+    ('connect(user=x,private_key="aB3xx91kLm")', ["aB3xx91kLm"]),
+    ("self.private_key = private_key\nprivate_key = load_key2(path)\nprivate_key = otherKey7;", []),
     ('title = "my secret garden"\nkeyboard: "qwertyuiop"', []),
 ])
 def test_assignments_are_followed(text, found):
