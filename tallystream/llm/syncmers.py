@@ -33,8 +33,9 @@ def add_anchors(docs: DataFrame, text: str, name: str = "anchors") -> DataFrame:
     """Add the text's anchors: an array of ``(position, code)`` in text order.
 
     ``position`` counts words from 0 and ``code`` is a hash of the ``K`` words
-    that start there.  A text of fewer than ``K`` words has one anchor for the
-    whole of it; a null or blank text has none.
+    that start there.  A text of which no run is kept, as all of fewer than
+    ``K`` words, has one anchor for the whole of it; a null or blank text has
+    none.
     """
     words, inner = f"__{name}_words", f"__{name}_inner"
     last = K - S
@@ -58,10 +59,8 @@ def add_anchors(docs: DataFrame, text: str, name: str = "anchors") -> DataFrame:
         lambda x: x.isNotNull())
     whole = F.array(F.struct(F.lit(0).alias("position"),
                              F.hash(F.concat_ws(" ", words)).alias("code")))
-    return hashed.withColumn(
-        name, F.when(F.size(words) >= K, F.transform(picked, anchor))
-        .when(F.size(words) > 0, whole)
-        .otherwise(F.slice(whole, 1, 0))).drop(words, inner)
+    return hashed.withColumn(name, F.transform(picked, anchor)).withColumn(
+        name, F.when((F.size(name) == 0) & (F.size(words) > 0), whole).otherwise(F.col(name))).drop(words, inner)
 
 
 def fingerprint(codes: Column) -> Column:

@@ -77,6 +77,14 @@ def test_syncmers_do_not_depend_on_their_surroundings(spark, empty):
     assert spark.range(1).select(alike).first()[0] == pytest.approx(1 / 3)
 
 
+def test_only_empty_texts_lack_anchors(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in range(1, 20) for _ in range(20)]
+    found = syncmers.add_anchors(spark.createDataFrame([(t,) for t in texts], "text string"), "text").collect()
+    codes = [tuple(a.code for a in r.anchors) for r in found]
+    assert all(codes) and len(set(codes)) == len(texts)
+
+
 def test_quality_measures_match_a_plain_count(docs, empty):
     for row in quality.apply_rules(docs).collect():
         text = row.text or ""
