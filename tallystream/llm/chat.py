@@ -1,9 +1,10 @@
 """Chat formatting with a grammar that reads back exactly what was written.
 
 A turn is rendered as ``<s>[INST] role [/INST] text</s>``.  Text or roles that
-contain one of these control strings would change how the result parses, so
-every rendered turn is parsed again and its conflicting content escaped until
-the parser recovers the source: ``</s>`` becomes ``<\\/s>``, and a string that
+contain one of these control strings would change how the result parses or
+show a model a turn that isn't one, so every rendered turn is parsed again and
+its conflicting content escaped until no control string is left inside and the
+parser recovers the source: ``</s>`` becomes ``<\\/s>``, and a string that
 already looks escaped gets one more backslash.
 
 A conversation can be longer than any one task should hold.  The result is
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 BEGIN, HEAD_END, END = "<s>[INST] ", " [/INST] ", "</s>"
 _CONTROL = r"(/?s>|/?INST\])"
+_LIVE = re.compile(r"[<\[]" + _CONTROL)
 _PLAIN = re.compile(r"([<\[])(\\*)" + _CONTROL)
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
 
@@ -60,7 +62,7 @@ def render(role: str, text: str) -> tuple[str, int, int]:
         head = BEGIN + shown[0] + HEAD_END
         formatted = head + shown[1] + END
         try:
-            if parse(formatted) == wanted:
+            if not any(map(_LIVE.search, shown)) and parse(formatted) == wanted:
                 return formatted, len(head), len(formatted) - len(END)
         except ValueError:
             pass
