@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from tallystream.llm import personal_data, secret_scan
 from tallystream.llm.mixing import mix_sources
+from tallystream.llm.phrases import collocations
 from tallystream.llm.quality import apply_rules
 from tallystream.llm.sentence_pieces import decode_ids, encode_texts
 from tallystream.llm.sharding import assign_shards
 from tallystream.llm.similarity_join import similar_texts
 from tallystream.llm.spans import count_base, joined
 from tallystream.llm.token_counts import count_tokens
+from tallystream.llm.token_links import link_tokens
+from tallystream.llm.toxicity import fit, score_toxicity
 from tallystream.sources.tables import table_path
 
 SHARDS = 24
 TOKEN_LIMIT = 1024
+TOXIC_SCORE = 0.3
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +93,25 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mixture that damps large sources."""
     return mix_sources(documents(spark, data_dir).select("doc_id", "source"))
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how common their links are in the corpus."""
+    return link_tokens(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode(),
+                       tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labelled ones."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("toxic").alias("label"))
+    learned = docs.where(~held_out).select("doc_id", "text", "lang").join(labels, "doc_id")
+    return score_toxicity(docs, fit(learned)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.col("toxic").alias("toxic_for_language"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases."""
+    return collocations(documents(spark, data_dir))

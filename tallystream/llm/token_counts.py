@@ -31,7 +31,7 @@ CACHE_SIZE = 1 << 19  # pre-tokens remembered by a Python worker before it start
 _NO_RANK = np.int64(1 << 40)
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -48,7 +48,7 @@ class PairMerger:
             raise ValueError("only byte-level BPE without a prefix space is supported")
         vocab = model["vocab"]
         self.byte_ids = np.zeros(256, dtype=np.int64)
-        for char, byte in _byte_symbols().items():
+        for char, byte in byte_symbols().items():
             self.byte_ids[byte] = vocab[char]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], dtype=np.int64)
