@@ -19,7 +19,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BEGIN, HEAD_END, END = "<s>[INST] ", " [/INST] ", "</s>"
@@ -102,7 +102,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.col("conv_id").cast("long"), F.col("turn").cast("long"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(_format, PARTS)
+    return ordered.select(*_as_text("conv_id", "turn"), "role", "text").mapInPandas(_format, PARTS)
+
+
+def _as_text(*columns: str) -> list[Column]:
+    """Numbers as text: beside a null, pandas would round large ones to a double."""
+    return [F.col(c).cast("string").alias(c) for c in columns]
 
 
 def _read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,5 +151,6 @@ def read_back(parts: DataFrame) -> DataFrame:
     under the loss ranges, and the length of the formatted text.
     """
     ordered = (parts.select("conv_id", "part", "offset", "formatted", "loss_start", "loss_end")
-               .repartition("conv_id").sortWithinPartitions("conv_id", "part"))
+               .repartition("conv_id").sortWithinPartitions("conv_id", "part")
+               .select(*_as_text("conv_id"), "offset", "formatted", "loss_start", "loss_end"))
     return ordered.mapInPandas(_read, DIGESTS)

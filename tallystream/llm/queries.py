@@ -11,7 +11,7 @@ from tallystream.llm import personal_data, secret_scan
 from tallystream.llm.mixing import mix_sources
 from tallystream.llm.phrases import collocations
 from tallystream.llm.quality import apply_rules
-from tallystream.llm.sentence_pieces import decode_ids, encode_texts
+from tallystream.llm.sentence_pieces import encode_and_decode
 from tallystream.llm.sharding import assign_shards
 from tallystream.llm.similarity_join import similar_texts
 from tallystream.llm.spans import count_base, joined
@@ -49,8 +49,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    encoded = encode_texts(documents(spark, data_dir).select("doc_id", "text"), model)
-    return decode_ids(encoded, model).select(
+    return encode_and_decode(documents(spark, data_dir).select("doc_id", "text"), model).select(
         "doc_id", F.size("ids").alias("n_ids"), "ids", (F.col("decoded") == F.col("text")).alias("round_trip"))
 
 

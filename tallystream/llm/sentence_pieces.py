@@ -28,7 +28,7 @@ MARK = "▁"  # stands for a blank inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 BATCH_BYTES = 1 << 20
-CACHE_SIZE = 1 << 17  # words remembered by a Python worker before it starts afresh
+CACHE_CHARS = 1 << 20  # characters of different words that a task remembers before it starts afresh
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 PROBES = ["", " ", "a", "Hello world", "  two  blanks ", "tabs\tand\nlines\r\n", "café naïve",
@@ -170,6 +170,7 @@ class Encoder:
         if self.by_word:  # the library then gets words cut from normalised text
             self.tokenizer.normalizer = self.tokenizer.pre_tokenizer = None
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
         self.check_parity(data)
 
     def check_parity(self, data: bytes, texts: Sequence[str] = PROBES) -> None:
@@ -197,11 +198,16 @@ class Encoder:
         new = list(set().union(*parts).difference(self.known))
         for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = array("i", e.ids).tobytes()
+            self.known_chars += len(word)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in parts]
-        if len(self.known) > CACHE_SIZE:
-            self.known.clear()
+        if self.known_chars > CACHE_CHARS:
+            self.forget()
         return ids
 
+    def forget(self) -> None:
+        self.known.clear()
+        self.known_chars = 0
+
 
 @lru_cache(maxsize=1)
 def _encoder(data: bytes, threads: int) -> Encoder:
@@ -209,6 +215,22 @@ def _encoder(data: bytes, threads: int) -> Encoder:
     return Encoder(data, threads)
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], model: bytes, threads: int, text_column: str,
+             ids_column: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(model, threads)
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_pylist()
+        for start, end in _chunks(sizes, BATCH_BYTES):
+            part = batch.slice(start, end - start)
+            texts = part.column(text_column)
+            ids = encoder.encode(texts.fill_null("").to_pylist())
+            offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(
+                offsets, np.frombuffer(b"".join(ids), np.int32), mask=texts.is_null())
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, ids_column])
+    encoder.forget()  # the worker may wait idle for long
+
+
 def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", ids_column: str = "ids",
                  threads: int = 2) -> DataFrame:
     """Add the piece ids of every whole text; a null text has null ids.
@@ -217,24 +239,18 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", ids_c
     piece is added.  An existing ids column is replaced.
     """
     rows = docs.drop(ids_column)
-    names, at = rows.columns, rows.columns.index(text_column)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model, threads)
-        for batch in batches:
-            column = batch.column(at)
-            sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
-            for start, end in _chunks(sizes, BATCH_BYTES):
-                part = batch.slice(start, end - start)
-                texts = part.column(at)
-                ids = encoder.encode(texts.fill_null("").to_pylist())
-                offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(
-                    offsets, np.frombuffer(b"".join(ids), np.int32), mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*names, ids_column])
-
     schema = StructType([*rows.schema.fields, StructField(ids_column, ArrayType(IntegerType()))])
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: _encoded(batches, model, threads, text_column, ids_column), schema)
+
+
+def encode_and_decode(docs: DataFrame, model: bytes, text_column: str = "text", ids_column: str = "ids",
+                      decoded_column: str = "decoded", threads: int = 2) -> DataFrame:
+    """What ``decode_ids(encode_texts(...))`` returns, with one Python worker a task instead of two."""
+    rows = docs.drop(ids_column, decoded_column)
+    schema = StructType([*rows.schema.fields, StructField(ids_column, ArrayType(IntegerType())),
+                         StructField(decoded_column, StringType())])
+    return rows.mapInArrow(lambda batches: _decoded(
+        _encoded(batches, model, threads, text_column, ids_column), model, ids_column, decoded_column), schema)
 
 
 def _piece_bytes(model: PieceModel) -> pa.Array:
@@ -245,6 +261,28 @@ def _piece_bytes(model: PieceModel) -> pa.Array:
                     pa.large_binary())
 
 
+def _decoded(batches: Iterable[pa.RecordBatch], model: bytes, ids_column: str,
+             text_column: str) -> Iterator[pa.RecordBatch]:
+    parsed = PieceModel.parse(model)
+    pieces = _piece_bytes(parsed)
+    for batch in batches:
+        sizes = pc.fill_null(pc.list_value_length(batch.column(ids_column)), 0).to_pylist()
+        for start, end in _chunks(sizes, BATCH_BYTES):
+            part = batch.slice(start, end - start)
+            lists = part.column(ids_column)
+            taken = pieces.take(lists.flatten())
+            ends = np.frombuffer(taken.buffers()[1], np.int64)
+            data = taken.buffers()[2].to_pybytes() if len(taken) else b""
+            stops = np.cumsum([0, *sizes[start:end]])
+            texts = []
+            for a, b, valid in zip(stops[:-1], stops[1:], lists.is_valid().to_pylist()):
+                text = data[ends[a]:ends[b]].decode("utf-8", "replace") if b > a else ""
+                text = text[1:] if parsed.dummy_prefix and text.startswith(" ") else text
+                texts.append(text if valid else None)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                             names=[*part.schema.names, text_column])
+
+
 def decode_ids(docs: DataFrame, model: bytes, ids_column: str = "ids",
                text_column: str = "decoded") -> DataFrame:
     """Add the text that the ids of ``ids_column`` stand for; null ids have a null text.
@@ -254,30 +292,8 @@ def decode_ids(docs: DataFrame, model: bytes, ids_column: str = "ids",
     replaced by U+FFFD.  An existing text column of that name is replaced.
     """
     rows = docs.drop(text_column)
-    names, at = rows.columns, rows.columns.index(ids_column)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsed = PieceModel.parse(model)
-        pieces = _piece_bytes(parsed)
-        for batch in batches:
-            sizes = pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_pylist()
-            for start, end in _chunks(sizes, BATCH_BYTES):
-                part = batch.slice(start, end - start)
-                lists = part.column(at)
-                taken = pieces.take(lists.flatten())
-                ends = np.frombuffer(taken.buffers()[1], np.int64)
-                data = taken.buffers()[2].to_pybytes() if len(taken) else b""
-                stops = np.cumsum([0, *sizes[start:end]])
-                texts = []
-                for a, b, valid in zip(stops[:-1], stops[1:], lists.is_valid().to_pylist()):
-                    text = data[ends[a]:ends[b]].decode("utf-8", "replace") if b > a else ""
-                    text = text[1:] if parsed.dummy_prefix and text.startswith(" ") else text
-                    texts.append(text if valid else None)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
-                                                 names=[*names, text_column])
-
     schema = StructType([*rows.schema.fields, StructField(text_column, StringType())])
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: _decoded(batches, model, ids_column, text_column), schema)
 
 
 def _chunks(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:

@@ -185,3 +185,11 @@ def test_mixing_places_every_row_once(docs, empty, spark):
     first = mixing.mix_sources(many, key="id", weights={"big": 1, "small": 1}).orderBy("position").limit(3200)
     counts = {r.source: r["count"] for r in first.groupBy("source").count().collect()}
     assert abs(counts["big"] - counts["small"]) <= 2 * mixing.BLOCK_ROWS
+
+
+def test_large_conversation_ids_stay_apart(spark):
+    ids = [2**53, 2**53 + 1, None]  # as doubles, the first two are equal
+    turns = spark.createDataFrame([(i, 0, "user", "hello") for i in ids],  # made-up turns
+                                  "conv_id long, turn long, role string, text string").coalesce(1)
+    found = read_back(format_conversations(turns)).collect()
+    assert {(r.conv_id, r.n_turns) for r in found} == {(i, 1) for i in ids}
