@@ -25,7 +25,6 @@ _INTEGER_TEXT = r"^-?[0-9]+\z"
 _BLANK = r"^\s*\z"
 # Java number suffixes and hexadecimal numbers, which a cast would accept.
 _JAVA_NUMBER = r"[0-9.][dDfF]\s*\z|0[xX]"
-_OBJECT_START = r"^\s*\{"
 _ONE_OBJECT = r"(?s)^\s*\{.*\}\s*\z"
 _TWELVE_HOUR = r" (0?[1-9]|1[0-2]):"
 
@@ -48,9 +47,19 @@ def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def parse_document(value: Column) -> Column:
-    """Parse UTF-8 JSON bytes or text into a VARIANT; null when malformed."""
-    return F.try_parse_json(value.cast("string"))
+def parse_whole(text: Column) -> Column:
+    """Parse JSON text into a VARIANT array of the value and a mark; see ``is_whole``.
+
+    The parser ignores text after a complete value.  Here that text would
+    stand before the mark, which is a hash of the text, so it can't be forged.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_whole(doc: Column, text: Column) -> Column:
+    """Whether ``parse_whole`` found exactly one JSON object in ``text``."""
+    mark = F.try_variant_get(doc, "$[1]", "bigint")
+    return F.coalesce(text.rlike(_ONE_OBJECT) & (mark == F.xxhash64(text)), F.lit(False))
 
 
 def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
@@ -65,12 +74,11 @@ def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
     each stage's outputs are used more than once by the next.
 
     A field named twice takes its last value, which is a setting of the
-    session that this function switches on.  Values are parsed as the only
-    element of an array, since the parser would ignore text after an object.
+    session that this function switches on.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = F.col(text)
-    parsed = df.withColumn("__doc", parse_document(F.concat(F.lit("["), t, F.lit("]"))))
+    parsed = df.withColumn("__doc", parse_whole(t))
     doc = F.col("__doc")
     fields = parsed.select(
         "*",
@@ -78,8 +86,7 @@ def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
         F.try_variant_get(doc, "$[0].rating", "variant").alias("__r"),
         F.try_variant_get(doc, "$[0].time", "variant").alias("__t"),
         F.try_variant_get(doc, "$[0].movie", "string").alias("movie"),
-        (doc.isNotNull() & t.rlike(_ONE_OBJECT)
-         & F.try_variant_get(doc, "$[1]", "variant").isNull()).alias("__object"),
+        is_whole(doc, t).alias("__object"),
     ).drop("__doc")
     typed = fields.select(
         "*",
@@ -122,11 +129,11 @@ def decode_rating_values(df: DataFrame, text: str = "raw_value") -> DataFrame:
 def summary_fields(doc: Column, value: Column) -> dict[str, Column]:
     """Typed summary fields and a status: ``ok``, ``bad`` or ``null_value``.
 
+    ``doc`` is the parsed object, null if ``value`` is not one JSON object.
     A value is ``ok`` when it is one JSON object whose count is a whole number
     and whose sum and average are numbers (``"NaN"`` and other numeric text
     are accepted, as the exporter writes NaN as text).
     """
-    text = value.cast("string")
     c_type = json_type(doc, "count")
     number = F.try_variant_get(doc, "$.count", "double")
     count = F.when(_is_number(c_type) & (number == F.floor(number)), F.try_variant_get(doc, "$.count", "bigint"))
@@ -137,8 +144,7 @@ def summary_fields(doc: Column, value: Column) -> dict[str, Column]:
             .when(t == "STRING", F.try_variant_get(doc, f"$.{field}", "string").try_cast("double"))
 
     total, average = real("sum"), real("average")
-    ok = (doc.isNotNull() & text.rlike(_OBJECT_START) & count.isNotNull()
-          & total.isNotNull() & average.isNotNull())
+    ok = doc.isNotNull() & count.isNotNull() & total.isNotNull() & average.isNotNull()
     status = F.when(value.isNull(), F.lit("null_value")).when(ok, F.lit("ok")).otherwise(F.lit("bad"))
 
     def keep(c: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.json_codec import (
-    parse_document,
+    is_whole,
+    parse_whole,
     rating_record_value,
     summary_fields,
     summary_record_value,
@@ -51,7 +52,9 @@ def restore_half_days(records: DataFrame) -> DataFrame:
 
 def decode_summaries(raw: DataFrame) -> DataFrame:
     """Typed rows of a keyed summary log, with ``key_movie_id`` and ``status``."""
-    parsed = raw.withColumn("doc", parse_document(F.col("record_value")))
+    text = F.col("record_value").cast("string")
+    parsed = raw.withColumn("whole", parse_whole(text)).withColumn(
+        "doc", F.when(is_whole(F.col("whole"), text), F.try_variant_get(F.col("whole"), "$[0]", "variant")))
     fields = summary_fields(F.col("doc"), F.col("record_value"))
     return parsed.select(
         "log_partition", "log_offset", "log_time",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import exports
+from tallystream.operators.changelog import CHANGELOG_COLUMNS
 from tallystream.plans import base, core
 from tallystream.session import checkpoint_root
 from tallystream.sources.tables import read_table
@@ -63,20 +64,24 @@ def publish_summary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("arrival_rank").alias("seq"), "record_key", "record_value")
 
 
-def update_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A readable audit line for each summary update."""
-    return base.changelog(spark, data_dir).select(
-        "log_partition", "log_offset",
-        exports.update_line(F.col("movie_id"), F.col("rating_avg"), F.col("movie_name"))
-        .alias("line"))
+def _sink(spark: SparkSession, sink: str | None) -> str:
+    return sink or f"{checkpoint_root(spark)}/audit-lines/{uuid.uuid4().hex}"
 
 
-def window_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A readable audit line for each closed window."""
-    return core.windowed_update_counts(spark, data_dir).select(
+def update_log_lines(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
+    """Every summary update with its audit line; the lines are also written to ``sink``."""
+    line = exports.update_line(F.col("movie_id"), F.col("rating_avg"), F.col("movie_name"))
+    updates = base.changelog(spark, data_dir).select(*CHANGELOG_COLUMNS, line.alias("line"))
+    return exports.tap(updates, F.col("line"), _sink(spark, sink))
+
+
+def window_log_lines(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
+    """The audit line of each closed window, which is also written to ``sink``."""
+    lines = core.windowed_update_counts(spark, data_dir).select(
         "movie_id", "window_start",
         exports.window_line(F.col("movie_id"), F.col("window_start"), F.col("window_end"),
                             F.col("update_count")).alias("line"))
+    return exports.tap(lines, F.col("line"), _sink(spark, sink))
 
 
 def rewritten_ratings(spark: SparkSession, data_dir: str, lossless: bool = True) -> DataFrame:
@@ -117,10 +122,3 @@ def write_lossless_log(spark: SparkSession, data_dir: str, target: str | None =
                        lossless: bool = True) -> DataFrame:
     """Rewrite the rating log with exact times, or with ``lossless=False`` in the 12-hour format."""
     return _write(spark, rewritten_ratings(spark, data_dir, lossless), ["log_partition", "log_offset"], target)
-
-
-def write_window_lines(spark: SparkSession, data_dir: str, sink: str) -> DataFrame:
-    """Write one audit line per closed window to ``sink``; returns the windows."""
-    windows = core.windowed_update_counts(spark, data_dir)
-    return exports.tap(windows, exports.window_line(
-        F.col("movie_id"), F.col("window_start"), F.col("window_end"), F.col("update_count")), sink)

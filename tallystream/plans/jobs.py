@@ -42,7 +42,6 @@ APPENDED = T.StructType([
     T.StructField("record_key", T.BinaryType()),
     T.StructField("record_value", T.BinaryType()),
 ])
-REQUEST_OFFSETS = 1 << 20  # log offsets set aside for each publish request
 REQUEST_BLOCK = 1 << 16    # publish requests whose running totals one task computes
 
 
@@ -109,10 +108,19 @@ def average_table_job(spark: SparkSession, data_dir: str, out_root: str) -> Data
                              only_batch=version).drop("batch_id")
 
 
-def strict_table_job(spark: SparkSession, data_dir: str, out_root: str) -> None:
-    """Validate every record and title, then publish; on failure nothing is written."""
-    tables.strict_check(spark, data_dir)
-    publish_table(spark, out_root, base.table(spark, data_dir))
+def average_rating_table(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the all-time table and the report of untitled movies; returns the table as written."""
+    root = out_root or _new_root(spark, "averages")
+    average_table_job(spark, data_dir, root)
+    return current_table(spark, root)
+
+
+def strict_average_rating_table(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                                log_table: str = "checked_log") -> DataFrame:
+    """Validate every record and title of a log, then write its table; on failure nothing is written."""
+    root = out_root or _new_root(spark, "strict")
+    publish_table(spark, root, tables.strict_average_rating_table(spark, data_dir, log_table))
+    return current_table(spark, root)
 
 
 def materialize_summary(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -231,18 +239,22 @@ def publish_and_average(spark: SparkSession, data_dir: str, root: str | None = N
     Returns each rated movie's totals after every request that rates it.  The
     log, these totals and the table of current averages are written below
     ``root``.  The log has one partition; every request gets its own range of
-    offsets there, so appending needs no global numbering.
+    offsets there, wide enough for the longest request, so appending needs no
+    global numbering.
     """
     root = root or _new_root(spark, "published")
-    sent = exports.publish_records(read_table(spark, data_dir, "rating_requests"))
+    requests = read_table(spark, data_dir, "rating_requests")
+    sent = exports.publish_records(requests)
+    longest = requests.groupBy("request_id").agg(F.greatest(F.count(F.lit(1)), F.max("seq") + 1).alias("n"))
+    width = longest.agg(F.coalesce(F.max("n"), F.lit(1))).first()[0]
     exports.write_records(
         sent.select(F.lit(0).alias("log_partition"),
-                    (F.col("request_id") * REQUEST_OFFSETS + F.col("position")).alias("log_offset"),
+                    (F.col("request_id") * width + F.col("position") - 1).alias("log_offset"),
                     F.current_timestamp().alias("log_time"), "record_key", "record_value"),
         f"{root}/log", ["log_offset"])
 
     ratings = accepted_ratings(typed_ratings(spark.read.parquet(f"{root}/log")))
-    per_request = (ratings.groupBy(F.floor(F.col("log_offset") / REQUEST_OFFSETS).alias("request_id"), "movie_id")
+    per_request = (ratings.groupBy(F.expr(f"(log_offset - pmod(log_offset, {width}L)) div {width}L").alias("request_id"), "movie_id")
                    .agg(F.count(F.lit(1)).alias("new_ratings"), F.sum("rating").alias("new_sum"))
                    .withColumn("block", F.floor(F.col("request_id") / REQUEST_BLOCK)))
     totals = running_aggregates(per_request, ["movie_id"], "block", ["request_id"], [

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tallystream.operators.ingest import RECORD_ID
 
 PROGRESS = T.StructType([
     T.StructField("rows_total", T.LongType()),
@@ -91,3 +94,77 @@ class BatchFolders:
         if only_batch is not None:
             return rows.where((F.col("batch_id") == only_batch) & F.lit(only_batch <= last))
         return rows.where(F.col("batch_id") <= last)
+
+    def last(self, spark: SparkSession) -> int | None:
+        """The last committed batch."""
+        return self.before(spark, 1 << 62).batch_id
+
+    def rows(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        """All rows of ``name`` with their ``batch_id``, committed or not."""
+        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        if not _exists(spark, self.path(name)):
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(self.path(name))
+
+    def at(self, spark: SparkSession, name: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+        """The rows that one batch wrote; none for ``None``."""
+        rows = self.rows(spark, name, schema)
+        return rows.where(F.lit(False) if batch_id is None else F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def drop_handled(records: DataFrame, partitions: DataFrame, handled: DataFrame) -> DataFrame:
+    """``records`` without those of earlier batches.
+
+    ``partitions`` has the ``high_offset`` of each log partition so far (one
+    row each, so it is broadcast).  Only records at or below it can have been
+    handled, and only then is ``handled`` read, which lists the records of all
+    earlier batches.
+    """
+    highs = F.broadcast(partitions.select("log_partition", F.col("high_offset").alias("__high")))
+    marked = records.join(highs, "log_partition", "left")
+    late = marked.where("log_offset <= __high").drop("__high")
+    first, last = late.agg(F.min("log_offset"), F.max("log_offset")).first()
+    new = marked.where("__high is null or log_offset > __high").drop("__high")
+    if first is None:
+        return new
+    known = handled.where(F.col("log_offset").between(first, last)).select(*RECORD_ID)
+    return new.unionByName(late.join(known, RECORD_ID, "left_anti"))
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _default_state_partitions(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # no SparkContext in this client: keep the session's value
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def start_batches(frame: DataFrame, sink, checkpoint: str, name: str,
+                  state_partitions: int | None = None, poll: str | None = None) -> StreamingQuery:
+    """Start ``frame`` into ``sink`` until the available input is drained.
+
+    With ``poll`` (a time such as ``"10 seconds"``) the query keeps running and
+    looks for new input that often.
+
+    The stateful processors need the RocksDB state store, which is selected
+    for the session when another provider is configured.  The number of
+    state partitions is fixed by a query's first run and kept in its
+    checkpoint; it defaults to the cluster's parallelism rather than the
+    session's shuffle setting (often sized for large batch shuffles).  The
+    query takes its own copy of the session settings when it starts, so the
+    session's shuffle setting is restored right after.
+    """
+    spark = frame.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    parts = state_partitions or _default_state_partitions(spark)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return (frame.writeStream.queryName(name).foreachBatch(sink)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**({"processingTime": poll} if poll else {"availableNow": True})).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

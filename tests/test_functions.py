@@ -131,3 +131,15 @@ def test_decoder_edges(spark):
     rows = spark.createDataFrame([(v,) for v in values], "raw_value string")
     found = decode_rating_values(rows).select("raw_value", "reason", "rating").collect()
     assert {r.raw_value: (r.reason, r.rating) for r in found} == values
+
+
+def test_text_after_an_object_makes_a_value_bad(spark):
+    from tallystream.functions.json_codec import decode_rating_values
+    from tallystream.operators.exports import decode_summaries
+    rating, summary = '{"movieId":1,"rating":5}', '{"movieId":1,"count":1,"sum":5,"average":5}'
+    tails = ["", " \n", "] {}", "} {}", " {}", ",{}", ",1] {}", " x"]  # only the first two are blank
+    got = decode_rating_values(spark.createDataFrame([(rating + t,) for t in tails], "raw_value string"), "raw_value")
+    assert [r.reason for r in got.collect()] == [None, None] + ["not_object"] * 6
+    records = spark.createDataFrame([(0, i, None, None, (summary + t).encode()) for i, t in enumerate(tails)],
+                                    "log_partition int, log_offset long, log_time timestamp, record_key binary, record_value binary")
+    assert [r.status for r in decode_summaries(records).orderBy("log_offset").collect()] == ["ok"] * 2 + ["bad"] * 6

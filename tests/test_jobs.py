@@ -44,7 +44,7 @@ def test_table_job_and_strict_job(spark, data_dir):
     before = _table(jobs.current_table(spark, root))
     assert before == _table(core.average_rating_table(spark, data_dir))
     with pytest.raises(StrictModeError):
-        jobs.strict_table_job(spark, data_dir, root)
+        jobs.strict_average_rating_table(spark, data_dir, root, "rating_log")
     assert _table(jobs.current_table(spark, root)) == before
 
 
@@ -75,7 +75,7 @@ def test_record_writers(spark, data_dir):
     seqs = [r.seq for r in written.orderBy("seq").collect()]
     assert seqs == list(range(1, len(seqs) + 1))
     lines = root + "/window-lines"
-    windows = exports.write_window_lines(spark, data_dir, lines)
+    windows = exports.window_log_lines(spark, data_dir, lines)
     assert spark.read.text(lines).count() == windows.count()
 
 
@@ -135,3 +135,24 @@ def test_lossless_records_keep_their_time(spark, data_dir):
         value = json.loads(bytes(r.record_value))
         assert set(value) == {"movieId", "rating", "movie", "time"}
         assert value["time"] == (None if r.time is None else round(r.time.timestamp() * 1000))
+
+
+def test_long_publish_requests_count_in_full(spark, data_dir):
+    from pyspark.sql import functions as F
+    folder = _root(spark, "long-requests")
+    read_table(spark, data_dir, "titles").write.parquet(f"{folder}/titles.parquet")
+    spark.range(700).select(  # made-up ratings: requests of 1 and 699
+        F.when(F.col("id") == 0, 0).otherwise(1).cast("long").alias("request_id"), F.col("id").cast("int").alias("seq"),
+        F.lit(False).alias("sorted"), F.lit(3).cast("long").alias("movie_id"), F.lit(5.0).alias("rating"),
+        F.lit("t").alias("movie"), F.timestamp_seconds(F.lit(1780000000)).alias("created_at"),
+    ).write.parquet(f"{folder}/rating_requests.parquet")
+    found = {(r.request_id, r.new_ratings, r.rating_count) for r in jobs.publish_and_average(spark, folder).collect()}
+    assert found == {(0, 1, 1), (1, 699, 700)}
+
+
+def test_audit_lines_keep_the_updates(spark, data_dir):
+    from tallystream.plans import exports
+    sink = _root(spark, "lines")
+    lines = exports.update_log_lines(spark, data_dir, sink)
+    assert lines.columns == [*core.rating_changelog(spark, data_dir).columns, "line"]
+    assert spark.read.text(sink).count() >= lines.count() > 0  # a title may hold a line feed
