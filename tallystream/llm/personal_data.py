@@ -35,6 +35,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
+_FOUR_BYTES = re.compile(r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.(?!\Z)|\Z)){4}")
+_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9][\x20.,:;/-]?\Z"), re.compile(r"[\x20.,:;/-]?[0-9]")
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9]")
 
 
@@ -148,6 +150,26 @@ def _scores(weights: Weights, features: list[str]) -> list[float]:
     return [sum(weights.get((kind, f), 0.0) for f in features) for kind in KINDS]
 
 
+def may_be(kind: str, text: str, start: int, stop: int) -> bool:
+    """Whether a span can be of this kind at all, however it scores.
+
+    A number with another one beside it belongs to a row of figures.  Cards
+    need a valid check digit, IP addresses four bytes, and phone numbers the
+    same mark between all their groups unless they start with + or (.
+    """
+    if kind == "email":
+        return "@" in text[start:stop]
+    if _NUMBER_BEFORE.search(text[max(0, start - 2):start]) or _NUMBER_AFTER.match(text[stop:stop + 2]):
+        return False
+    span = text[start:stop]
+    digits = _digits(span)
+    if kind == "ip":
+        return _FOUR_BYTES.fullmatch(span) is not None
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and luhn(digits)
+    return 9 <= len(digits) <= 15 and (span[0] in "+(" or len(set(re.findall(r"[^0-9]+", span))) == 1)
+
+
 def best_spans(text: str, region: tuple[int, int], weights: Weights) -> list[tuple[str, int, int]]:
     """The highest-scoring choice of spans in a region that do not overlap."""
     length, candidates = _candidates(text, region)
@@ -155,6 +177,9 @@ def best_spans(text: str, region: tuple[int, int], weights: Weights) -> list[tup
     for first, after, start, stop, features in candidates:
         scores = _scores(weights, features)
         top = max(scores)
+        if top > 0 and not may_be(KINDS[scores.index(top)], text, start, stop):
+            scores = [s if s > 0 and may_be(kind, text, start, stop) else 0.0 for s, kind in zip(scores, KINDS)]
+            top = max(scores)
         if top > 0:
             ending.setdefault(after, []).append((top, first, KINDS[scores.index(top)], start, stop))
     best, choice = [0.0] * (length + 1), [None] * (length + 1)

@@ -135,3 +135,18 @@ def test_assignments_are_followed(text, found):
 
 def test_tokenizer_folder_is_named_by_the_environment():
     assert tokenizer_file("piece_bpe_32k.model", os.environ["TOKENIZER_DIR"])[:1] == b"\n"
+
+
+def test_rows_of_figures_are_not_personal_data():
+    from tallystream.llm.personal_data import find_personal_data, trained_weights
+    rng = random.Random(8)
+    weights = trained_weights()
+    figures = [" ".join(f"{rng.randint(1000, 9999)}" for _ in range(60)),
+               " ".join(f"{rng.uniform(0, 99):.2f}" for _ in range(60)),
+               "\n".join(" ".join(f"{rng.randint(0, 99999)}" for _ in range(7)) for _ in range(20)),
+               "Revenue was 1.250.300 in 2023 and 1.410.900 in 2024, up 12.8 %.", "See ISO 8601-1:2019 and RFC 3339.",
+               "2024-01-15 10:22:31,123 INFO took 1532 ms", "order 4539148803436468 was shipped"]
+    assert [[s for s in find_personal_data(text, weights) if not s[3]] for text in figures] == [[]] * len(figures)
+    # Made-up numbers in formats that the fixed patterns miss.
+    for text in ("Please call (030) 555-0143 after six.", "Phone: 212-555-0187", "card 4539.1488.0343.6467 expires soon"):
+        assert any(not s[3] for s in find_personal_data(text, weights)), text
