@@ -33,14 +33,20 @@ _NAME_HINTS = tuple(sorted({n for n, s in NAME_SCORES.items() if s >= 1.5}))
 THRESHOLD = 4.0
 MIN_LENGTH = 6
 
+# A name may stand in brackets, as in env["NAME"], and have a type behind it.  A value may hold
+# escaped quotes, stand in three quotes, or be joined from several strings.
 _PAIR = re.compile(r"""
-    (?<![\w.-]) ["']? (?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,63}) ["']? [ \t]* (?::=|=>|=(?!=)|:(?!:)) [ \t]*
-    (?: "(?P<double>[^"\\\n]*)" | '(?P<single>[^'\\\n]*)'
+    (?<![\w.-]) ["']? (?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,63}) ["']? \]? [ \t]*+
+    (?: (?::[ \t]*+ [A-Za-z_][\w.]{0,40}+ (?:\[[\w.,| ]{0,40}+\])? [ \t]*+)? (?<!:) =(?!=) | :=|=>|:(?!:)) [ \t]*
+    (?: \"{3}(?P<long>[^"]++)\"{3} | '{3}(?P<long_single>[^']++)'{3}
+      | "(?P<double>(?:[^"\\\n]|\\.)*+(?:"[ \t]*+\+?[ \t]*+"(?:[^"\\\n]|\\.)++)*+)"
+      | '(?P<single>(?:[^'\\\n]|\\.)*+(?:'[ \t]*+\+?[ \t]*+'(?:[^'\\\n]|\\.)++)*+)'
       | \$?\{?(?P<ref>[A-Za-z_][A-Za-z0-9_.]*)\}?(?=[ \t]*(?:[;,\#)\n]|$)) )""", re.VERBOSE)
 # A line of a configuration file whose value has no quotes; it ends with the line or before a comment.
 _LINE = re.compile(r"""
     ^[ \t]*+ (?:(?:export|set|-)[ \t]++)* ["']? (?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,63}) ["']? [ \t]*+
     (?:=(?!=)|:(?![:=])) [ \t]*+ (?P<plain>[^\s"']\S*+) (?=[ \t\r]*+(?:$|\#|;|//))""", re.VERBOSE | re.MULTILINE)
+_JOINT = re.compile(r"""(["'])[ \t]*\+?[ \t]*\1""")
 _CODE = re.compile(r"[A-Za-z_][\w.]*(?:\(.*\)|\[.*\])?[;,)]|[A-Za-z_][\w.]*[(\[].*[)\]]")  # names in statements, and calls
 
 
@@ -51,6 +57,7 @@ def _name_score(name: str) -> float:
 
 def _value_score(value: str) -> float:
     """Up to 3 for values that look random; negative for plain words and templates."""
+    value = _JOINT.sub("", value).strip()
     if len(value) < MIN_LENGTH or re.search(r"\s|^<.*>$|^\$|^\{", value):
         return -10.0
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())

@@ -44,7 +44,7 @@ def add_anchors(docs: DataFrame, text: str, name: str = "anchors") -> DataFrame:
         run = [F.get(F.col(inner), i + j) for j in range(1, last)]
         end = F.get(F.col(inner), i + last)
         middle = F.least(*run)
-        return (i <= F.size(inner) - last - 1) & (F.least(h, end) <= middle)
+        return (i <= F.size(inner) - K) & (F.least(h, end) <= middle)
 
     def anchor(pair: Column) -> Column:
         i = pair["position"]

@@ -193,3 +193,13 @@ def test_large_conversation_ids_stay_apart(spark):
                                   "conv_id long, turn long, role string, text string").coalesce(1)
     found = read_back(format_conversations(turns)).collect()
     assert {(r.conv_id, r.n_turns) for r in found} == {(i, 1) for i in ids}
+
+
+def test_anchors_are_whole_runs_of_words(spark):
+    rng = random.Random(12)
+    texts = [" ".join("".join(rng.choice("abcdef") for _ in range(6)) for _ in range(n)) for n in [7] * 40 + [8] * 40 + [60]]
+    rows = syncmers.add_anchors(spark.createDataFrame([(t,) for t in texts], "text string"), "text").collect()
+    for r in rows:
+        n = len(r.text.split())
+        assert [a.position for a in r.anchors] == [0] if n == syncmers.K - 1 else all(
+            a.position + syncmers.K <= n for a in r.anchors)

@@ -150,3 +150,19 @@ def test_rows_of_figures_are_not_personal_data():
     # Made-up numbers in formats that the fixed patterns miss.
     for text in ("Please call (030) 555-0143 after six.", "Phone: 212-555-0187", "card 4539.1488.0343.6467 expires soon"):
         assert any(not s[3] for s in find_personal_data(text, weights)), text
+
+
+# Made-up credentials in several languages' ways of assigning them.
+@pytest.mark.parametrize("line", [
+    'db_passphrase: str = "hunter2Xyz9"', 'os.environ["DB_PWD"] = "hunter2Xyz9"', 'const pwd: string = "hunter2Xyz9";',
+    'db_pwd = """hunter2Xyz9"""', r'db_pwd = "hunt\"er2Xyz9"', 'db_pwd = "hunter" + "2Xyz9"', "pwd: Optional[str] = 'hunter2Xyz9'"])
+def test_assignments_in_several_languages(line):
+    found = [s for s in secret_scan.find_secrets(f"x = 1\n{line}\ny = 2") if not s[3]]
+    assert len(found) == 1 and "hunt" in f"x = 1\n{line}\ny = 2"[found[0][1]:found[0][2]]
+
+
+@pytest.mark.parametrize("line", [
+    "def pwd(path: str = None): return path", 'key: str = "name"', 'keys = {"key": "value", "other": "thing"}',
+    'print("key" + "board")', "for key in keys: total += key", 'self.auth = auth', 'label = "private" + "beach"'])
+def test_ordinary_code_has_no_secrets(line):
+    assert secret_scan.find_secrets(line) == []
