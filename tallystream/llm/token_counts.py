@@ -9,10 +9,11 @@ are its tokens.  Only counts are needed, so no token text is ever built.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ ASCII_PRE_TOKENS = re.compile(
     r" ?[A-Za-z]++|'(?:s|t|re|ve|m|ll|d)| ?[0-9]++| ?[^\sA-Za-z0-9]++|\s+(?!\S)|\s+", re.ASCII)
 BATCH_CHARS = 1 << 20
 CACHE_SIZE = 1 << 19  # pre-tokens remembered by a Python worker before it starts afresh
+LONG_WORD = 1 << 10   # bytes from which a pre-token is merged by itself
 _NO_RANK = np.int64(1 << 40)
 
 
@@ -55,15 +57,63 @@ class PairMerger:
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
         self.results = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
+        self.merged = self.results.tolist()
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
 
+    @cached_property
+    def by_pair(self) -> dict[int, int]:
+        """The rank of each pair, for single lookups."""
+        return dict(zip(self.keys.tolist(), self.order.tolist()))
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << np.int64(32) | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.order[at], _NO_RANK)
 
+    def count_long(self, word: bytes) -> int:
+        """The number of tokens of one long pre-token.
+
+        It has few equal lowest pairs, so after each merge only the pairs
+        beside it are looked up again; a heap holds the others.
+        """
+        symbols = self.byte_ids[np.frombuffer(word, dtype=np.uint8)]
+        ranks = self.ranks(symbols[:-1], symbols[1:])
+        at = np.flatnonzero(ranks < _NO_RANK)
+        heap = list(zip(ranks[at].tolist(), at.tolist()))
+        heapq.heapify(heap)
+        left, symbols = len(symbols), symbols.tolist()
+        after, before = list(range(1, left + 1)), list(range(-1, left - 1))
+        current = ranks.tolist()  # the rank of the pair that starts at each symbol
+        while heap:
+            rank, i = heapq.heappop(heap)
+            if current[i] != rank:
+                continue  # one of its symbols has been merged since
+            j = after[i]
+            symbols[i], after[i] = self.merged[rank], after[j]
+            current[i] = None
+            if j < len(current):
+                current[j] = None
+            if after[i] < len(symbols):
+                before[after[i]] = i
+            left -= 1
+            for a in (before[i], i):
+                b = after[a] if a >= 0 else len(symbols)
+                if b < len(symbols):
+                    current[a] = self.by_pair.get(symbols[a] << 32 | symbols[b])
+                    if current[a] is not None:
+                        heapq.heappush(heap, (current[a], a))
+        return left
+
     def count(self, words: list[bytes]) -> np.ndarray:
         """The number of tokens of each pre-token."""
+        long = [i for i, word in enumerate(words) if len(word) >= LONG_WORD]
+        if long:
+            counts = self._count_together([word if len(word) < LONG_WORD else b"" for word in words])
+            counts[long] = [self.count_long(words[i]) for i in long]
+            return counts
+        return self._count_together(words)
+
+    def _count_together(self, words: list[bytes]) -> np.ndarray:
         counts = np.zeros(len(words), dtype=np.int64)
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         symbols = self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]

@@ -7,6 +7,7 @@ import struct
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tallystream.llm import personal_data, secret_scan, sentence_pieces, token_counts
 from tallystream.llm.queries import tokenizer_file
@@ -166,3 +167,13 @@ def test_assignments_in_several_languages(line):
     'print("key" + "board")', "for key in keys: total += key", 'self.auth = auth', 'label = "private" + "beach"'])
 def test_ordinary_code_has_no_secrets(line):
     assert secret_scan.find_secrets(line) == []
+
+
+def test_long_words_are_counted_like_the_library_does():
+    definition = tokenizer_file("byte_bpe_50k.json").decode()
+    library = Tokenizer.from_str(definition)
+    rng = random.Random(6)
+    words = ["x" * 5000, "".join(rng.choice("abcdeiourstn") for _ in range(70000)), "ab" * 1024, "日本" * 900,
+             "".join(rng.choice("the") for _ in range(1024)), "short"]
+    counter = token_counts.TokenCounter(definition)
+    assert counter.count(words) == [len(library.encode(w).ids) for w in words]
