@@ -21,7 +21,8 @@ BLOCK_RATINGS = 1 << 20  # consecutive ratings whose running values one task can
 
 
 def rating_changelog(ordered: DataFrame, titles: DataFrame | None = None,
-                     order: list[str] = ARRIVAL_ORDER, block: Column | None = None) -> DataFrame:
+                     order: list[str] = ARRIVAL_ORDER, block: Column | None = None,
+                     earlier: DataFrame | None = None) -> DataFrame:
     """Running per-movie values after each rating, by default of ``order_usable`` output.
 
     Runs per movie and block of about a million consecutive ratings, with the
@@ -29,7 +30,9 @@ def rating_changelog(ordered: DataFrame, titles: DataFrame | None = None,
     ratings is still spread over many tasks, and the carried table stays
     small beside the log.  The title is looked up on that table.  ``block``
     must never decrease along ``order``.  Extra columns of ``ordered``
-    (``stream_time``, ``event_time``) are kept.
+    (``stream_time``, ``event_time``) are kept.  ``earlier`` has the
+    ``rating_count``, ``rating_sum`` and ``update_time`` that movies had
+    reached before.
     """
     if block is None:
         block = F.floor((F.col("arrival_rank") - 1) / BLOCK_RATINGS)
@@ -38,7 +41,7 @@ def rating_changelog(ordered: DataFrame, titles: DataFrame | None = None,
         ordered.withColumn("__block", block), ["movie_id"], "__block", order,
         [Measure("rating_count", "count"), Measure("rating_sum", "sum", "rating"),
          Measure("update_time", "max", "event_time")],
-        decorate_carry=decorate).drop("__block")
+        decorate_carry=decorate, earlier=earlier).drop("__block")
     if titles is None:
         out = out.withColumn("movie_name", F.lit(None).cast("string"))
     return out.withColumn("rating_avg", average(F.col("rating_sum"), F.col("rating_count")))

@@ -33,19 +33,23 @@ def own_time(time_col: str = "time"):
     return F.when(F.unix_micros(F.col(time_col)) >= 0, F.col(time_col))
 
 
-def assign_event_time(typed: DataFrame, offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
+def assign_event_time(typed: DataFrame, offset_bucket: int = OFFSET_BUCKET,
+                      earlier: DataFrame | None = None) -> DataFrame:
     """Add ``event_time`` and ``has_own_time`` to typed ratings.
 
     ``typed`` holds one row per record.  The running maximum runs per
     ``(log_partition, offset bucket)`` with earlier buckets carried in, so
-    a log partition of any size is spread over many tasks.
+    a log partition of any size is spread over many tasks.  ``earlier`` has
+    the ``partition_time`` that each ``log_partition`` had reached before.
     """
+    if earlier is not None:
+        earlier = earlier.select("log_partition", F.col("partition_time").alias("__partition_time"))
     bucketed = (typed
                 .withColumn("__own", own_time())
                 .withColumn("__bucket", F.floor(F.col("log_offset") / offset_bucket)))
     timed = running_aggregates(
         bucketed, ["log_partition"], "__bucket", ["log_offset"],
-        [Measure("__partition_time", "max", "__own")])
+        [Measure("__partition_time", "max", "__own")], earlier=earlier)
     return (timed
             .withColumn("event_time", F.coalesce("__own", "__partition_time"))
             .withColumn("has_own_time", F.col("__own").isNotNull())

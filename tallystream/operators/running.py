@@ -56,6 +56,13 @@ def _combine(m: Measure, carried: Column, running: Column) -> Column:
     return pick(carried, running)
 
 
+def _add_up(m: Measure, earlier: Column, carried: Column) -> Column:
+    """Two values of which either may be missing."""
+    if m.kind in ("count", "sum"):
+        return F.coalesce(earlier + carried, earlier, carried)
+    return (F.greatest if m.kind == "max" else F.least)(earlier, carried)
+
+
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
@@ -63,6 +70,7 @@ def running_aggregates(
     order: Sequence[str | Column],
     measures: Sequence[Measure],
     decorate_carry: Callable[[DataFrame], DataFrame] | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per measure: its value over this and all earlier rows.
 
@@ -71,6 +79,8 @@ def running_aggregates(
     along ``order`` within a key.  ``order`` must be unique within a key.
     ``decorate_carry`` may add columns to the per-bucket table (one row per
     key and bucket), e.g. a dimension lookup, before it is joined back.
+    ``earlier`` continues a log: for each key it has the measures' values, in
+    columns of their names, over rows that came before ``df``.
     """
     keys = list(keys)
     group = keys + [bucket]
@@ -84,6 +94,11 @@ def running_aggregates(
             F.max(m.name) if m.kind == "max" else F.min(m.name))
         carry_cols.append(prior.over(before).alias(_PREFIX + m.name))
     carry = partials.select(*group, *carry_cols)
+    if earlier is not None:
+        values = earlier.select(*keys, *[F.col(m.name).alias("__earlier_" + m.name) for m in measures])
+        carry = carry.join(values, keys, "left").select(*group, *[
+            _add_up(m, F.col("__earlier_" + m.name), F.col(_PREFIX + m.name)).alias(_PREFIX + m.name)
+            for m in measures])
     if decorate_carry is not None:
         carry = decorate_carry(carry)
 

@@ -1,10 +1,9 @@
 """Structured Streaming forms of the ingest, table, changelog and window jobs.
 
-Per-key running state (the partition clock and each movie's running totals)
-lives in Spark's state store through ``transformWithStateInPandas``.  The
-global parts -- arrival rank, stream time and window closing -- run in
-``foreachBatch`` with the batch DataFrame's own distributed operators, and
-each batch is written to its own ``batch_id=N`` folder so a replayed batch
-overwrites itself.  A small progress table records committed batches;
-readers only read batches listed there.
+Each job hands its micro-batches to ``foreachBatch`` and runs the distributed
+operators of the batch jobs on them, continued from the state that the batch
+before has stored: the time each log partition has reached, each movie's
+totals, what was added to open windows.  Output and state go to ``batch_id=N``
+folders, so a replayed batch overwrites itself.  A small progress table records
+committed batches; readers only read batches listed there.
 """

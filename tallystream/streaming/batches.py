@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.operators.ingest import RECORD_ID
 
+BATCHES_PER_BASE = 16
+
 PROGRESS = T.StructType([
     T.StructField("rows_total", T.LongType()),
     T.StructField("stream_us", T.LongType()),
@@ -111,6 +113,30 @@ class BatchFolders:
         rows = self.rows(spark, name, schema)
         return rows.where(F.lit(False) if batch_id is None else F.col("batch_id") == batch_id).drop("batch_id")
 
+    def latest(self, spark: SparkSession, name: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+        """The newest row of each key after ``batch_id``, of a table kept by ``write_changes``."""
+        if batch_id is None:
+            return spark.createDataFrame([], schema)
+        until = F.col("batch_id") <= batch_id
+        bases = self.rows(spark, f"{name}_base", schema).where(until)
+        base = bases.agg(F.max("batch_id")).first()[0]
+        changes = self.rows(spark, name, schema).where(until)
+        if base is not None:
+            changes = changes.where(F.col("batch_id") > base).unionByName(bases.where(F.col("batch_id") == base))
+        row = F.struct(*schema.names)
+        return changes.groupBy(schema.names[0]).agg(F.max_by(row, "batch_id").alias("row")).select("row.*")
+
+    def write_changes(self, spark: SparkSession, rows: DataFrame, name: str, schema: T.StructType,
+                      batch_id: int) -> None:
+        """Write the changed rows of a table with one row per key, the schema's first column.
+
+        After some batches the whole table is written as a new base, so that
+        readers take one base and the changes since.
+        """
+        self.write(rows.select(*schema.names), name, batch_id)
+        if batch_id % BATCHES_PER_BASE == BATCHES_PER_BASE - 1:
+            self.write(self.latest(spark, name, schema, batch_id), f"{name}_base", batch_id)
+
 
 def drop_handled(records: DataFrame, partitions: DataFrame, handled: DataFrame) -> DataFrame:
     """``records`` without those of earlier batches.
@@ -131,40 +157,31 @@ def drop_handled(records: DataFrame, partitions: DataFrame, handled: DataFrame)
     return new.unionByName(late.join(known, RECORD_ID, "left_anti"))
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _default_state_partitions(spark: SparkSession) -> int:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # no SparkContext in this client: keep the session's value
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def start_batches(frame: DataFrame, sink, checkpoint: str, name: str,
-                  state_partitions: int | None = None, poll: str | None = None) -> StreamingQuery:
+                  partitions: int | None = None, poll: str | None = None) -> StreamingQuery:
     """Start ``frame`` into ``sink`` until the available input is drained.
 
     With ``poll`` (a time such as ``"10 seconds"``) the query keeps running and
     looks for new input that often.
 
-    The stateful processors need the RocksDB state store, which is selected
-    for the session when another provider is configured.  The number of
-    state partitions is fixed by a query's first run and kept in its
-    checkpoint; it defaults to the cluster's parallelism rather than the
-    session's shuffle setting (often sized for large batch shuffles).  The
-    query takes its own copy of the session settings when it starts, so the
-    session's shuffle setting is restored right after.
+    Batches are shuffled into ``partitions``, by default the cluster's
+    parallelism rather than the session's setting (often sized for large batch
+    jobs).  The query takes its own copy of the session settings when it
+    starts, so the session's setting is restored right after.
     """
     spark = frame.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    parts = state_partitions or _default_state_partitions(spark)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or _parallelism(spark)))
     try:
         return (frame.writeStream.queryName(name).foreachBatch(sink)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**({"processingTime": poll} if poll else {"availableNow": True})).start())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _parallelism(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # no SparkContext in this client: keep the session's value
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,8 +25,6 @@ from tallystream.operators.ingest import RECORD_ID, ingest_records
 from tallystream.operators.summary import SUMMARY_COLUMNS, attach_title, average, rating_summary
 from tallystream.streaming.batches import BatchFolders, drop_handled, start_batches
 
-BATCHES_PER_BASE = 16
-
 _TABLE = T.StructType([
     T.StructField("movie_id", T.LongType()), T.StructField("rating_count", T.LongType()),
     T.StructField("rating_sum", T.DoubleType()), T.StructField("rating_avg", T.DoubleType()),
@@ -38,20 +36,6 @@ _IDS = T.StructType([T.StructField("log_partition", T.IntegerType()), T.StructFi
 _WAITING = T.StructType([*_IDS.fields, T.StructField("movie_id", T.LongType()), T.StructField("rating", T.DoubleType())])
 
 
-def _table_at(spark: SparkSession, out: BatchFolders, batch_id: int | None) -> DataFrame:
-    """The table after ``batch_id``: the last base up to there with the changes since."""
-    if batch_id is None:
-        return spark.createDataFrame([], _TABLE)
-    until = F.col("batch_id") <= batch_id
-    bases = out.rows(spark, "base", _TABLE).where(until)
-    base = bases.agg(F.max("batch_id")).first()[0]
-    changes = out.rows(spark, "table", _TABLE).where(until)
-    if base is not None:
-        changes = changes.where(F.col("batch_id") > base).unionByName(bases.where(F.col("batch_id") == base))
-    row = F.struct(*_TABLE.names)
-    return changes.groupBy("movie_id").agg(F.max_by(row, "changed_in").alias("row")).select("row.*")
-
-
 def start_table(spark: SparkSession, log_stream: DataFrame, titles: DataFrame, out_root: str,
                 checkpoint: str, poll: str | None = None) -> StreamingQuery:
     """Keep the per-movie table below ``out_root`` current from a stream of raw log records.
@@ -81,7 +65,7 @@ def start_table(spark: SparkSession, log_stream: DataFrame, titles: DataFrame, o
                        .unionByName(waiting)
                        .join(F.broadcast(partitions.select("log_partition", "first_dated")), "log_partition", "left"))
             usable = F.coalesce(F.col("dated") | (F.col("log_offset") > F.col("first_dated")), F.lit(False))
-            table = _table_at(spark, out, before.batch_id)
+            table = out.latest(spark, "table", _TABLE, before.batch_id)
             new = rating_summary(ratings.where(usable)).drop("rating_avg")
             stored = table.select("movie_id", F.col("rating_count").alias("n"), F.col("rating_sum").alias("total"))
             changed = new.join(stored, "movie_id", "left").select(
@@ -89,12 +73,10 @@ def start_table(spark: SparkSession, log_stream: DataFrame, titles: DataFrame, o
                 (F.col("rating_sum") + F.coalesce("total", F.lit(0.0))).alias("rating_sum"))
             changed = attach_title(changed.withColumn("rating_avg", average(F.col("rating_sum"), F.col("rating_count"))),
                                    titles).withColumn("changed_in", F.lit(batch_id).cast("bigint"))
-            out.write(changed.select(*_TABLE.names), "table", batch_id)
+            out.write_changes(spark, changed, "table", _TABLE, batch_id)
             out.write(ratings.where(~usable).select(*_WAITING.names), "_waiting", batch_id)
             out.write(partitions, "_partitions", batch_id)
             out.write(fresh.select(*RECORD_ID), "_ids", batch_id)
-            if batch_id % BATCHES_PER_BASE == BATCHES_PER_BASE - 1:
-                out.write(_table_at(spark, out, batch_id), "base", batch_id)
             out.commit(spark, batch_id, before.rows_total, None)
             fresh.unpersist()
         finally:
@@ -119,7 +101,7 @@ def read_table_updates(spark: SparkSession, out_root: str) -> DataFrame:
 def read_summary_table(spark: SparkSession, out_root: str, changed_after: int | None = None) -> DataFrame:
     """The table after the last committed batch; with ``changed_after`` only rows changed by later batches."""
     out = BatchFolders(out_root)
-    table = _table_at(spark, out, out.last(spark))
+    table = out.latest(spark, "table", _TABLE, out.last(spark))
     if changed_after is not None:
         table = table.where(F.col("changed_in") > changed_after)
     return table.select(*SUMMARY_COLUMNS)
