@@ -1,7 +1,8 @@
 """Document fingerprints from closed syncmers over words.
 
-A text is read as its sequence of words (separated by ASCII white space).  Of
-all runs of ``K`` words, those are kept whose smallest inner run of ``S``
+A text is read as its sequence of words (separated by ASCII white space); a
+word of over ``LONGEST`` characters, as in scripts without blanks, is read as
+its characters, each a word of its own.  Of all runs of ``K`` words, those are kept whose smallest inner run of ``S``
 words, by hash, is the first or the last one.  Whether a run is kept depends
 on its own words only, so an edit elsewhere in the text never changes it: the
 kept runs are anchors at which two versions of a text can be aligned.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 K = 8
 S = 2
+LONGEST = 32
 SPACES = "\t\n\x0b\f\r"  # each separates words, as a blank does
 
 
@@ -29,6 +31,13 @@ def words_of(text: Column) -> Column:
     return F.when(gaps, F.array_remove(parts, "")).otherwise(parts)
 
 
+def cut_long(words: Column) -> Column:
+    """Each word of over ``LONGEST`` characters replaced by its characters."""
+    def pieces(w: Column) -> Column:
+        return F.when(F.length(w) > LONGEST, F.regexp_extract_all(w, F.lit("(?s)."), F.lit(0))).otherwise(F.array(w))
+    return F.when(F.exists(words, lambda w: F.length(w) > LONGEST), F.flatten(F.transform(words, pieces))).otherwise(words)
+
+
 def add_anchors(docs: DataFrame, text: str, name: str = "anchors") -> DataFrame:
     """Add the text's anchors: an array of ``(position, code)`` in text order.
 
@@ -52,7 +61,7 @@ def add_anchors(docs: DataFrame, text: str, name: str = "anchors") -> DataFrame:
         return F.struct(i.alias("position"), F.hash(*spaced).alias("code"))
 
     hashed = (
-        docs.withColumn(words, words_of(F.col(f"`{text}`")))
+        docs.withColumn(words, words_of(F.col(f"`{text}`"))).withColumn(words, cut_long(F.col(words)))
         .withColumn(inner, F.transform(words, lambda w, i: F.xxhash64(w, F.get(F.col(words), i + 1)))))
     picked = F.filter(
         F.transform(inner, lambda h, i: F.when(closed(h, i), F.struct(i.alias("position")))),

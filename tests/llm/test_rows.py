@@ -203,3 +203,36 @@ def test_anchors_are_whole_runs_of_words(spark):
         n = len(r.text.split())
         assert [a.position for a in r.anchors] == [0] if n == syncmers.K - 1 else all(
             a.position + syncmers.K <= n for a in r.anchors)
+
+
+def units_of(text):
+    """The text's words, long ones as single characters."""
+    return [w for word in re.findall(r"[^ \t-\r]+", text)
+            for w in (list(word) if len(word) > syncmers.LONGEST else [word])]
+
+
+def test_anchors_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    texts = [words(rng, 90), "".join(rng.choice("天地玄黄宇宙洪荒日月𠀀") for _ in range(400)),
+             words(rng, 20) + " " + "".join(rng.choice("abcdefgh") for _ in range(70)) + "\n" + words(rng, 5)]
+    units = [units_of(t) for t in texts]
+    pairs = sorted({p for u in units for p in zip(u, u[1:])})
+    code = {(r.a, r.b): r.h for r in spark.createDataFrame(pairs, "a string, b string").select(
+        "a", "b", F.xxhash64("a", "b").alias("h")).collect()}
+    found = syncmers.add_anchors(spark.createDataFrame(list(enumerate(texts)), "n long, text string"), "text").collect()
+    for r in found:
+        u, k, last = units[r.n], syncmers.K, syncmers.K - syncmers.S
+        inner = [[code[p] for p in zip(u[i:i + k], u[i + 1:i + k])] for i in range(len(u) - k + 1)]
+        assert [a.position for a in r.anchors] == [
+            i for i, h in enumerate(inner) if min(h[0], h[last]) == min(h)]
+
+
+def test_texts_without_blanks_are_compared_by_characters(spark):
+    rng = random.Random(6)
+    text = "".join(rng.choice("abcdefghijkl") for _ in range(1600))
+    other = "".join(rng.choice("abcdefghijkl") for _ in range(1600))
+    changed = text[:800] + "z" + text[801:]
+    a, b, c = [r.codes for r in syncmers.add_anchors(
+        spark.createDataFrame([(0, text), (1, changed), (2, other)], "n long, text string"), "text")
+        .orderBy("n").select(F.col("anchors.code").alias("codes")).collect()]
+    assert len(set(a) & set(b)) / len(set(a) | set(b)) > 0.95 and len(set(a) & set(c)) < 0.05 * len(a)
