@@ -13,8 +13,10 @@ the others grow and the count of slots begins anew.  No row is dropped or
 repeated.
 
 The driver goes through the turns once, one step per block, and keeps only how
-far each source has come every ``RUN_SLOTS`` slots.  From these states, tasks
-deal the same turns again and note them for the rows.
+far each source has come at the start of each run of slots.  From these states,
+tasks deal the same turns again and note them for the rows.  A run has at least
+``SLOTS_PER_SOURCE`` slots for each source, so the states stay a small part of
+the blocks, also with a hundred thousand sources.
 """
 
 from __future__ import annotations
@@ -30,10 +32,12 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16
 RUN_SLOTS = 1 << 16
+SLOTS_PER_SOURCE = 16
 PARTS = 256  # each source is ranked in so many tasks
 
-# A run of slots: for each source its weight, its blocks before the count began, and those since.
-RUN = "start long, slots long, sources array<struct<source: string, weight: double, first: long, done: long>>"
+# A run of slots: for each source its weight, its blocks before the count began, those since, and all from there on.
+RUN = ("start long, slots long, "
+       "sources array<struct<source: string, weight: double, first: long, done: long, left: long>>")
 
 
 def shares(weights: dict[str, float]) -> dict[str, int]:
@@ -49,9 +53,13 @@ def turns(weights: dict[str, float], done: dict[str, int]) -> Iterator[str]:
 
     ``done`` blocks of each source have had their turn.
     """
-    if len(weights) == 1:
-        yield from repeat(*weights)
-    share = shares(weights)
+    return turns_by_share(shares(weights), done)
+
+
+def turns_by_share(share: dict[str, int], done: dict[str, int]) -> Iterator[str]:
+    """``turns`` for weights in whole numbers."""
+    if len(share) == 1:
+        yield from repeat(*share)
     whole = sum(share.values())
     now = sum(done.values())
     waiting = [(done[s] * whole // share[s], s, done[s]) for s in share]  # release, source, block
@@ -67,37 +75,53 @@ def turns(weights: dict[str, float], done: dict[str, int]) -> Iterator[str]:
         now += 1
 
 
+def all_turns(weights: dict[str, float], first: dict[str, int], done: dict[str, int],
+              left: dict[str, int]) -> Iterator[str]:
+    """The source of every slot until no blocks are left.
+
+    The last three say how far each source is, as in ``RUN``, and are kept up
+    to date.  Sources without further blocks leave ``left``.
+    """
+    share = shares(weights) if left else {}
+    while left:
+        for source in turns_by_share({s: share[s] for s in left}, {s: done[s] for s in left}):
+            done[source] += 1
+            ended = done[source] == left[source]
+            if ended:  # the others share its part from here on, and the count begins anew
+                for s in left:
+                    first[s] += done[s]
+                    left[s] -= done[s]
+                    done[s] = 0
+                del left[source]
+            yield source
+            if ended:
+                break
+
+
 def plan(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
     """All slots, in runs as ``RUN`` describes them."""
-    first, left = dict.fromkeys(blocks, 0), {s: n for s, n in blocks.items() if n > 0}
-    start, runs = 0, []
-    while left:
-        done = dict.fromkeys(left, 0)
-        order = turns({s: weights[s] for s in left}, dict(done))
-        while all(done[s] < n for s, n in left.items()):
-            state = [(s, float(weights[s]), first[s], done[s]) for s in left]
-            slots = 0
-            for source in islice(order, RUN_SLOTS):
-                slots += 1
-                done[source] += 1
-                if done[source] == left[source]:
-                    break
-            runs.append((start, slots, state))
-            start += slots
-        for s, n in done.items():
-            first[s] += n
-        left = {s: n - done[s] for s, n in left.items() if n > done[s]}
+    left = {s: n for s, n in blocks.items() if n > 0}
+    first, done = dict.fromkeys(left, 0), dict.fromkeys(left, 0)
+    size, total = max(RUN_SLOTS, SLOTS_PER_SOURCE * len(left)), sum(left.values())
+    least = (max(weights.values(), default=0) or 1.0) * 2.0 ** -60
+    weights = {s: float(max(weights[s], least)) for s in left}
+    order, runs = all_turns(weights, first, done, left), []
+    for start in range(0, total, size):
+        runs.append((start, min(size, total - start), [(s, weights[s], first[s], done[s], left[s]) for s in left]))
+        for _ in islice(order, size):
+            pass
     return runs
 
 
 def slots_of(run: tuple) -> dict[str, tuple[int, list[int]]]:
     """For each source with a turn in the run: its first block there, and the slots from that block on."""
     start, slots, sources = run
-    order = turns({s: weight for s, weight, _, _ in sources}, {s: done for s, _, _, done in sources})
+    names, *columns = zip(*sources)
+    order = all_turns(*(dict(zip(names, column)) for column in columns))
     found: dict[str, list[int]] = {}
     for slot, source in enumerate(islice(order, slots), start):
         found.setdefault(source, []).append(slot)
-    return {s: (first + done, found[s]) for s, _, first, done in sources if s in found}
+    return {s: (first + done, found[s]) for s, _, first, done, _ in sources if s in found}
 
 
 def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
@@ -138,7 +162,7 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
         for batch in batches:
             for start, slots, sources in batch.itertuples(index=False):
                 found = []
-                run = (start, slots, [(x["source"], x["weight"], x["first"], x["done"]) for x in sources])
+                run = (start, slots, [tuple(x[k] for k in ("source", "weight", "first", "done", "left")) for x in sources])
                 for name, (first, at) in slots_of(run).items():
                     for part, offset, end in parts[name]:
                         low = max(first, offset // BLOCK_ROWS)

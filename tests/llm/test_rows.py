@@ -165,6 +165,7 @@ def test_runs_of_turns_join_without_a_seam(monkeypatch):
     blocks, weights = {"a": 900, "b": 250, "c": 31, "d": 0}, {"a": 3.0, "b": 1.7, "c": 0.01, "d": 1.0}
     whole = [x for run in mixing.plan(blocks, weights) for x in mixing.slots_of(run).items()]
     monkeypatch.setattr(mixing, "RUN_SLOTS", 7)
+    monkeypatch.setattr(mixing, "SLOTS_PER_SOURCE", 1)
     found = collections.defaultdict(list)
     for run in mixing.plan(blocks, weights):
         for source, (first, slots) in mixing.slots_of(run).items():
@@ -175,6 +176,18 @@ def test_runs_of_turns_join_without_a_seam(monkeypatch):
     assert all(found[s][first:first + len(slots)] == slots for s, (first, slots) in whole)
 
 
+def test_many_sources_need_few_states():
+    blocks = {f"site{i}": 1 + i % 90 for i in range(2000)}
+    runs = mixing.plan(blocks, {s: n ** 0.5 for s, n in blocks.items()})
+    assert sum(len(sources) for _, _, sources in runs) <= sum(blocks.values()) / mixing.SLOTS_PER_SOURCE + len(blocks)
+    found = collections.Counter()
+    for run in runs:
+        for source, (first, slots) in mixing.slots_of(run).items():
+            assert first == found[source]
+            found[source] += len(slots)
+    assert found == blocks
+
+
 def test_mixing_places_every_row_once(docs, empty, spark):
     found = mixing.mix_sources(docs)
     places = [r.position for r in found.select("position").collect()]
