@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tallystream.llm import mixing, quality, sharding, syncmers
 from tallystream.llm.chat import escape, format_conversations, parse, read_back, render, unescape
 from tallystream.llm.personal_data import mask_personal_data, scan_personal_data
 from tallystream.llm.secret_scan import scan_secrets
+from tallystream.llm import similarity_join
 from tallystream.llm.similarity_join import similar_texts
 
 DOCS = "doc_id long, text string, lang string, source string, spans string, shard string"
@@ -148,6 +150,38 @@ def test_similar_texts_match_all_pairs(docs, empty):
     assert similar_texts(empty, 4, 85).count() == 0
 
 
+def test_near_copies_never_become_all_pairs(spark, monkeypatch):
+    """Made-up copies of one text with a few words changed: some pairs are similar, all look so."""
+    rng = random.Random(8)
+    base, sets, rows = [f"w{i}" for i in range(80)], {}, []
+    for i in range(240):
+        text = list(base)
+        for at in rng.sample(range(80), rng.choice([1, 2, 3])):
+            text[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+        sets[i] = set(zip(*(text[k:] for k in range(4))))
+    root = {i: i for i in sets}
+    similar = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        before = dict(root)
+        for a, b in similar:
+            root[a] = min(root[a], root[b])
+        if before == root:
+            break
+    for block in (4096, 50):
+        monkeypatch.setattr(similarity_join, "BLOCK", block)
+        found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+        assert {r.doc_id: r.component_id for r in found} == root
+
+    n = 500
+    group = pa.RecordBatch.from_pydict({
+        "set_id": pa.array(range(n)), "centre": pa.array([7] * n), "root": pa.array(range(n)),
+        "i": pa.array([0] * n, pa.int32()), "j": pa.array([0] * n, pa.int32()), "side": pa.array([0] * n, pa.int32()),
+        "n_shingles": pa.array([20] * n), "sketch": pa.array([b"12345678"] * n)})
+    returned = pa.Table.from_batches(similarity_join._possible_pairs([group.slice(0, 200), group.slice(200)], 85))
+    assert sorted(returned["a"].to_pylist()) == list(range(n)) and returned["b"].null_count == n
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 5000, "b": 3000, "c": 1999, "d": 1},
     {"big": 9.5, **{f"s{i}": 1.0 for i in range(19)}},
