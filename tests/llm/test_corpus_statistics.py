@@ -163,6 +163,21 @@ def test_toxic_texts_are_found_among_held_out_ones(spark):
     assert score[-1] == score[-2] and max(score[-1]) < 0.3 and len(score[-3]) == 1 and len(found) == 806
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    rng, learned, changes = random.Random(9), [], toxicity._changes
+    rows = [(i, made_up_text(rng, i % 4 == 0), "en") for i in range(1500)]
+    docs = table(spark, rows).withColumn("label", F.when(F.col("doc_id") % 4 == 0, 1).otherwise(0))
+    monkeypatch.setattr(toxicity, "SHARE_ROWS", 400)  # so that several tasks learn
+    monkeypatch.setattr(toxicity, "FAN_IN", 2)
+    monkeypatch.setattr(toxicity, "_changes", lambda *given: learned.append(changes(*given)) or learned[-1])
+    model = toxicity.fit(docs)
+    held_back = docs.where(F.pmod(F.xxhash64("text"), F.lit(toxicity.HELD_BACK)) == 0).count()
+    assert {int(total[-1]) for total in learned} == {1500 - held_back}
+    new = [(i, made_up_text(rng, i % 4 == 0), "en") for i in range(400)]
+    found = toxicity.score_toxicity(table(spark, new), model).collect()
+    assert sum(r.toxic == (r.doc_id % 4 == 0) for r in found) >= 380
+
+
 def test_toxicity_without_anything_to_learn(spark):
     empty = table(spark, [])
     assert toxicity.fit(empty.withColumn("label", F.lit(1))) == b""
