@@ -2,7 +2,7 @@
 
 import re
 
-from tallystream.operators.ingest import ingest_records
+from tallystream.operators.ingest import ingest_records, rating_numbers
 from tallystream.plans import base, core
 from tallystream.sources.tables import read_table
 
@@ -31,3 +31,10 @@ def test_running_values_never_gather_the_log(spark, data_dir):
     singles = plan.count("SinglePartition")
     assert singles <= 1
     assert re.search(r"Window \[.*windowspecdefinition\(movie_id#\d+L?, __block", plan)
+
+
+def test_copies_are_looked_for_after_the_exchange_only(spark, data_dir):
+    plan = _plan(rating_numbers(ingest_records(read_table(spark, data_dir, "rating_log"))))
+    found, exchange, before = plan.partition("Exchange hashpartitioning(log_partition")
+    assert "Aggregate" in found and exchange and "Aggregate" not in before
+    assert "Sort" not in plan
