@@ -38,3 +38,7 @@ def test_copies_are_looked_for_after_the_exchange_only(spark, data_dir):
     found, exchange, before = plan.partition("Exchange hashpartitioning(log_partition")
     assert "Aggregate" in found and exchange and "Aggregate" not in before
     assert "Sort" not in plan
+
+
+def test_event_times_are_stored_without_titles(spark, data_dir):
+    assert "movie" not in base.timed(spark, data_dir).columns
