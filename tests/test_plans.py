@@ -42,3 +42,7 @@ def test_copies_are_looked_for_after_the_exchange_only(spark, data_dir):
 
 def test_event_times_are_stored_without_titles(spark, data_dir):
     assert "movie" not in base.timed(spark, data_dir).columns
+
+
+def test_ordered_ratings_are_stored_without_working_columns(spark, data_dir):
+    assert not {"time", "has_own_time", "__slice"} & set(base.ordered(spark, data_dir).columns)
