@@ -2,6 +2,7 @@
 
 import re
 
+from tallystream.operators.changelog import CHANGELOG_COLUMNS
 from tallystream.operators.ingest import ingest_records, rating_numbers
 from tallystream.plans import base, core
 from tallystream.sources.tables import read_table
@@ -46,3 +47,7 @@ def test_event_times_are_stored_without_titles(spark, data_dir):
 
 def test_ordered_ratings_are_stored_without_working_columns(spark, data_dir):
     assert not {"time", "has_own_time", "__slice"} & set(base.ordered(spark, data_dir).columns)
+
+
+def test_updates_are_stored_without_working_columns(spark, data_dir):
+    assert base.changelog(spark, data_dir).columns == [*CHANGELOG_COLUMNS, "stream_time"]
