@@ -50,37 +50,32 @@ def start_table(spark: SparkSession, log_stream: DataFrame, titles: DataFrame, o
     def sink(batch: DataFrame, batch_id: int) -> None:
         before = out.before(spark, batch_id)
         partitions = out.at(spark, "_partitions", _PARTITIONS, before.batch_id)
-        records = ingest_records(batch).select(
-            *RECORD_ID, "movie_id", "rating", "good", own_time().isNotNull().alias("dated")).persist()
-        try:
-            handled = out.rows(spark, "_ids", _IDS).where(F.col("batch_id") < batch_id)
-            fresh = drop_handled(records, partitions, handled).persist()
-            waiting = out.at(spark, "_waiting", _WAITING, before.batch_id).withColumn("dated", F.lit(False))
-            seen = fresh.groupBy("log_partition").agg(
-                F.max("log_offset").alias("high_offset"),
-                F.min(F.when(F.col("good") & F.col("dated"), F.col("log_offset"))).alias("first_dated"))
-            partitions = partitions.unionByName(seen).groupBy("log_partition").agg(
-                F.max("high_offset").alias("high_offset"), F.min("first_dated").alias("first_dated"))
-            ratings = (fresh.where("good and movie_id is not null and rating is not null").drop("good")
-                       .unionByName(waiting)
-                       .join(F.broadcast(partitions.select("log_partition", "first_dated")), "log_partition", "left"))
-            usable = F.coalesce(F.col("dated") | (F.col("log_offset") > F.col("first_dated")), F.lit(False))
-            table = out.latest(spark, "table", _TABLE, before.batch_id)
-            new = rating_summary(ratings.where(usable)).drop("rating_avg")
-            stored = table.select("movie_id", F.col("rating_count").alias("n"), F.col("rating_sum").alias("total"))
-            changed = new.join(stored, "movie_id", "left").select(
-                "movie_id", (F.col("rating_count") + F.coalesce("n", F.lit(0))).alias("rating_count"),
-                (F.col("rating_sum") + F.coalesce("total", F.lit(0.0))).alias("rating_sum"))
-            changed = attach_title(changed.withColumn("rating_avg", average(F.col("rating_sum"), F.col("rating_count"))),
-                                   titles).withColumn("changed_in", F.lit(batch_id).cast("bigint"))
-            out.write_changes(spark, changed, "table", _TABLE, batch_id)
-            out.write(ratings.where(~usable).select(*_WAITING.names), "_waiting", batch_id)
-            out.write(partitions, "_partitions", batch_id)
-            out.write(fresh.select(*RECORD_ID), "_ids", batch_id)
-            out.commit(spark, batch_id, before.rows_total, None)
-            fresh.unpersist()
-        finally:
-            records.unpersist()
+        handled = out.rows(spark, "_ids", _IDS).where(F.col("batch_id") < batch_id)
+        records = out.stored(spark, ingest_records(batch).select(
+            *RECORD_ID, "movie_id", "rating", "good", own_time().isNotNull().alias("dated")), "_ids", batch_id)
+        fresh = drop_handled(records, partitions, handled)
+        waiting = out.at(spark, "_waiting", _WAITING, before.batch_id).withColumn("dated", F.lit(False))
+        seen = fresh.groupBy("log_partition").agg(
+            F.max("log_offset").alias("high_offset"),
+            F.min(F.when(F.col("good") & F.col("dated"), F.col("log_offset"))).alias("first_dated"))
+        partitions = partitions.unionByName(seen).groupBy("log_partition").agg(
+            F.max("high_offset").alias("high_offset"), F.min("first_dated").alias("first_dated"))
+        ratings = (fresh.where("good and movie_id is not null and rating is not null").drop("good")
+                   .unionByName(waiting)
+                   .join(F.broadcast(partitions.select("log_partition", "first_dated")), "log_partition", "left"))
+        usable = F.coalesce(F.col("dated") | (F.col("log_offset") > F.col("first_dated")), F.lit(False))
+        table = out.latest(spark, "table", _TABLE, before.batch_id)
+        new = rating_summary(ratings.where(usable)).drop("rating_avg")
+        stored = table.select("movie_id", F.col("rating_count").alias("n"), F.col("rating_sum").alias("total"))
+        changed = new.join(stored, "movie_id", "left").select(
+            "movie_id", (F.col("rating_count") + F.coalesce("n", F.lit(0))).alias("rating_count"),
+            (F.col("rating_sum") + F.coalesce("total", F.lit(0.0))).alias("rating_sum"))
+        changed = attach_title(changed.withColumn("rating_avg", average(F.col("rating_sum"), F.col("rating_count"))),
+                               titles).withColumn("changed_in", F.lit(batch_id).cast("bigint"))
+        out.write_changes(spark, changed, "table", _TABLE, batch_id)
+        out.write(ratings.where(~usable).select(*_WAITING.names), "_waiting", batch_id)
+        out.write(partitions, "_partitions", batch_id)
+        out.commit(spark, batch_id, before.rows_total, None)
 
     return start_batches(log_stream, sink, checkpoint, "average_rating_table", poll=poll)
 
