@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystream.operators.changelog import rating_changelog
+from tallystream.operators.changelog import CHANGELOG_COLUMNS, rating_changelog
 from tallystream.operators.event_time import assign_event_time, order_usable, own_time
-from tallystream.operators.ingest import RECORD_ID, ingest_records
+from tallystream.operators.ingest import NUMBER_COLUMNS, RECORD_ID, ingest_records
 from tallystream.streaming.batches import BatchFolders, drop_handled
 
 OFFSETS_PER_TASK = 1 << 16  # of a log partition, when its running time is worked out
 
+_RECORD = [*NUMBER_COLUMNS, "good"]
 _IDS = T.StructType([T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType())])
 _PARTITIONS = T.StructType([
     T.StructField("log_partition", T.IntegerType()), T.StructField("high_offset", T.LongType()),
@@ -34,9 +35,11 @@ _TOTALS = T.StructType([
 
 @contextmanager
 def batch_updates(spark: SparkSession, out: BatchFolders, batch: DataFrame, batch_id: int,
-                  titles: DataFrame | None = None) -> Iterator[DataFrame]:
+                  titles: DataFrame | None = None, name: str = "_updates") -> Iterator[DataFrame]:
     """One row per usable rating of a batch of raw records, as ``rating_changelog`` gives them.
 
+    They are stored as the batch's rows of ``name`` and read from there.
+
     Leaving the block stores the state below ``out`` and commits the batch; an
     error inside it leaves the batch uncommitted, to be repeated.
 
@@ -47,35 +50,26 @@ def batch_updates(spark: SparkSession, out: BatchFolders, batch: DataFrame, batc
     before = out.before(spark, batch_id)
     partitions = out.at(spark, "_partitions", _PARTITIONS, before.batch_id)
     handled = out.rows(spark, "_ids", _IDS).where(F.col("batch_id") < batch_id)
-    kept = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        kept.append(df.persist())
-        return df
-
-    try:
-        records = keep(ingest_records(batch).select(*RECORD_ID, "log_time", "movie_id", "rating", "time", "good"))
-        fresh = keep(drop_handled(records, partitions, handled))
-        timed = assign_event_time(fresh.where("good"), OFFSETS_PER_TASK, partitions)
-        ordered = keep(order_usable(timed))
-        continued = ordered.withColumn("arrival_rank", F.col("arrival_rank") + before.rows_total).withColumn(
-            "stream_time", F.greatest("stream_time", F.timestamp_micros(F.lit(before.stream_us).cast("bigint"))))
-        totals = out.latest(spark, "_totals", _TOTALS, before.batch_id)
-        updates = keep(rating_changelog(continued, titles, earlier=totals))
-        yield updates
+    records = out.stored(spark, ingest_records(batch).select(*_RECORD), "_ids", batch_id)
+    fresh = drop_handled(records, partitions, handled)
+    timed = assign_event_time(fresh.where("good"), OFFSETS_PER_TASK, partitions)
+    ordered = out.stored(spark, order_usable(timed).select(
+        *RECORD_ID, "log_time", "movie_id", "rating", "event_time", "arrival_rank", "stream_time"), "_ordered", batch_id)
+    continued = ordered.withColumn("arrival_rank", F.col("arrival_rank") + before.rows_total).withColumn(
+        "stream_time", F.greatest("stream_time", F.timestamp_micros(F.lit(before.stream_us).cast("bigint"))))
+    totals = out.latest(spark, "_totals", _TOTALS, before.batch_id)
+    updates = out.stored(spark, rating_changelog(continued, titles, earlier=totals).select(
+        *CHANGELOG_COLUMNS, "stream_time"), name, batch_id)
+    yield updates
 
-        seen = fresh.groupBy("log_partition").agg(
-            F.max("log_offset").alias("high_offset"),
-            F.max(F.when(F.col("good"), own_time())).alias("partition_time"))
-        out.write(partitions.unionByName(seen).groupBy("log_partition").agg(
-            F.max("high_offset").alias("high_offset"), F.max("partition_time").alias("partition_time")),
-            "_partitions", batch_id)
-        out.write(fresh.select(*RECORD_ID), "_ids", batch_id)
-        last = F.max_by(F.struct("rating_sum", "update_time"), "rating_count").alias("last")
-        out.write_changes(spark, updates.groupBy("movie_id").agg(F.max("rating_count").alias("rating_count"), last)
-                          .select("movie_id", "rating_count", "last.*"), "_totals", _TOTALS, batch_id)
-        n, stream = updates.agg(F.count(F.lit(1)), F.unix_micros(F.max("stream_time"))).first()
-        out.commit(spark, batch_id, before.rows_total + n, before.stream_us if stream is None else stream)
-    finally:
-        for df in kept:
-            df.unpersist()
+    seen = fresh.groupBy("log_partition").agg(
+        F.max("log_offset").alias("high_offset"),
+        F.max(F.when(F.col("good"), own_time())).alias("partition_time"))
+    out.write(partitions.unionByName(seen).groupBy("log_partition").agg(
+        F.max("high_offset").alias("high_offset"), F.max("partition_time").alias("partition_time")),
+        "_partitions", batch_id)
+    last = F.max_by(F.struct("rating_sum", "update_time"), "rating_count").alias("last")
+    out.write_changes(spark, updates.groupBy("movie_id").agg(F.max("rating_count").alias("rating_count"), last)
+                      .select("movie_id", "rating_count", "last.*"), "_totals", _TOTALS, batch_id)
+    n, stream = updates.agg(F.count(F.lit(1)), F.unix_micros(F.max("stream_time"))).first()
+    out.commit(spark, batch_id, before.rows_total + n, before.stream_us if stream is None else stream)
