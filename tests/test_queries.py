@@ -7,8 +7,12 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallystream.functions.paths import ALL_PATH
+from tallystream.operators import lookups
 from tallystream.plans import audits, core, exports, jobs, reports, tables, timeseries
+from tallystream.session import setting
 from tests import model
 
 UTC = timezone.utc
@@ -455,3 +459,19 @@ def test_strict_mode(spark, data_dir):
         assert found[movie].rating_count == len(values)
         total = sum(values)
         assert found[movie].rating_sum == pytest.approx(total, nan_ok=True)
+
+
+def test_full_scans_are_stored_in_a_fraction_of_a_byte_per_row(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(lookups, "MOVIE_GROUPS", 1, raising=False)
+    requests = spark.range(0, 20_000, 1, 1).select((F.col("id") * 10 + 7).alias("request_id"), F.lit(ALL_PATH).alias("path"))
+    table = spark.range(60).select(
+        F.col("id").alias("movie_id"), F.lit(3).cast("long").alias("rating_count"), (F.col("id") / 7).alias("rating_sum"),
+        (F.col("id") / 21).alias("rating_avg"), F.concat(F.lit("Film "), "id").alias("movie_name"))
+    folder = f"{scratch_dir}/full-scans"
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as if neither side were small
+        lookups.answer(requests, table).write.parquet(folder)
+    answers = spark.read.parquet(folder)
+    assert answers.count() == answers.select("request_id", "movie_id").distinct().count() == 20_000 * 60
+    assert answers.drop("request_id").distinct().exceptAll(table).isEmpty()
+    size = spark.read.format("binaryFile").load(f"{folder}/*.parquet").select(F.sum("length")).first()[0]
+    assert size < answers.count()
