@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystream.operators.summary import merge_summaries, rating_summary
 from tallystream.plans import base, exports, publishing, service, tables
+from tallystream.session import setting
 from tallystream.sources.tables import read_table
 from tallystream.streaming.batches import BatchFolders
 
@@ -72,3 +73,18 @@ def test_a_lookup_reads_only_its_part(spark, scratch_dir):
     assert [(r.outcome, r.movie_id) for r in answer.collect()] == [("found", 35)]
     plan = answer._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan
+
+
+def test_lookups_of_a_day_do_not_shuffle_the_table(spark, scratch_dir):
+    root = f"{scratch_dir}/{uuid.uuid4().hex}"
+    rows = spark.range(50_000).select(F.col("id").alias("movie_id"), F.col("id").alias("rating_count"),
+                                      F.rand(1).alias("rating_sum"), F.rand(2).alias("rating_avg"), F.lit("t").alias("movie_name"))
+    service.store_table(spark, root, rows)
+    path = f"{scratch_dir}/{uuid.uuid4().hex}"
+    spark.range(30, 40, 1, 1).select(F.col("id").alias("request_id"), F.current_timestamp().alias("requested_at"), F.concat(
+        F.lit("/movie/getAverageRating/"), "id").alias("path")).write.parquet(path)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50k"):
+        answer = service.answer_lookups(spark, root, spark.read.parquet(path))
+        assert {(r.movie_id, r.rating_count) for r in answer.collect()} == {(n, n) for n in range(30, 40)}
+        plan = answer._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
