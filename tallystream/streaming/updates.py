@@ -38,7 +38,8 @@ def batch_updates(spark: SparkSession, out: BatchFolders, batch: DataFrame, batc
                   titles: DataFrame | None = None, name: str = "_updates") -> Iterator[DataFrame]:
     """One row per usable rating of a batch of raw records, as ``rating_changelog`` gives them.
 
-    They are stored as the batch's rows of ``name`` and read from there.
+    They are stored as the batch's rows of ``name`` and read from there;
+    without ``titles`` only with their movie, running values and times.
 
     Leaving the block stores the state below ``out`` and commits the batch; an
     error inside it leaves the batch uncommitted, to be repeated.
@@ -58,8 +59,9 @@ def batch_updates(spark: SparkSession, out: BatchFolders, batch: DataFrame, batc
     continued = ordered.withColumn("arrival_rank", F.col("arrival_rank") + before.rows_total).withColumn(
         "stream_time", F.greatest("stream_time", F.timestamp_micros(F.lit(before.stream_us).cast("bigint"))))
     totals = out.latest(spark, "_totals", _TOTALS, before.batch_id)
-    updates = out.stored(spark, rating_changelog(continued, titles, earlier=totals).select(
-        *CHANGELOG_COLUMNS, "stream_time"), name, batch_id)
+    columns = _TOTALS.names if titles is None else CHANGELOG_COLUMNS
+    updates = out.stored(spark, rating_changelog(continued, titles, ["arrival_rank"], earlier=totals).select(
+        *columns, "stream_time"), name, batch_id)
     yield updates
 
     seen = fresh.groupBy("log_partition").agg(
